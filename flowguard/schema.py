@@ -89,3 +89,11 @@ def group_features(weights, threshold=0.5):
     if not kept:
         return list(HARMONIZED_FEATURES)
     return [f for group in kept for f in group]
+
+# ToN-IoT columns as logged, after row_id, in table order.
+TON_COLUMNS = ["ts", "src_ip", "src_port", "dst_ip", "dst_port", "proto", "service", "duration",
+               "src_bytes", "dst_bytes", "conn_state", "missed_bytes", "src_pkts", "src_ip_bytes",
+               "dst_pkts", "dst_ip_bytes", "dns_query", "dns_qclass", "dns_qtype", "dns_rcode",
+               "ssl_version", "ssl_cipher", "ssl_subject", "ssl_issuer", "http_method", "http_uri",
+               "http_status_code", "http_user_agent", "http_orig_mime_types", "http_resp_mime_types",
+               "weird_name", "weird_addl", "label", "type"]
