@@ -41,12 +41,13 @@ def attach_host_features(df: DataFrame, src: str, dst: str, iat: str, pkts: str,
     g = list(group_cols)
     s = source_features(df, src, iat, pkts, service, dst, g, prefix="iot_")
     f = destination_fan_in(df, src, dst, g, name="iot_fan_in")
-    s = s.withColumnRenamed(src, "_h_src")
-    f = f.withColumnRenamed(dst, "_h_dst")
-    out = (df.join(s, [*[df[c] == s[c] for c in g], df[src] == s["_h_src"]], "left")
-           .drop(*[s[c] for c in g]).drop("_h_src"))
-    out = (out.join(f, [*[out[c] == f[c] for c in g], out[dst] == f["_h_dst"]], "left")
-           .drop(*[f[c] for c in g]).drop("_h_dst"))
+    s = s.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col(src).alias("_h_src"),
+                 *[c for c in s.columns if c.startswith("iot_")])
+    f = f.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col(dst).alias("_h_dst"), "iot_fan_in")
+    out = df.join(s, [*[F.col(c) == F.col(f"_g_{c}") for c in g], F.col(src) == F.col("_h_src")], "left")
+    out = out.drop(*[f"_g_{c}" for c in g], "_h_src")
+    out = out.join(f, [*[F.col(c) == F.col(f"_g_{c}") for c in g], F.col(dst) == F.col("_h_dst")], "left")
+    out = out.drop(*[f"_g_{c}" for c in g], "_h_dst")
     for c in ["iot_iat_variance", "iot_burstiness", "iot_service_sparsity", "iot_fan_out", "iot_fan_in"]:
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
     return out
