@@ -38,13 +38,13 @@ def with_positions(df: DataFrame, order_cols, group_cols=(), name="position",
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     b = _bucketize(df, order_cols[0], n_buckets, "_bucket")
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")
-    offsets = counts.withColumn("_offset", F.sum("_n").over(w) - F.col("_n"))
+    offsets = counts.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
     if total_name:
         wt = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-        offsets = offsets.withColumn(total_name, F.sum("_n").over(wt))
-    offsets = offsets.drop("_n")
+        offsets = offsets.withColumn(total_name, F.sum("_cnt").over(wt))
+    offsets = offsets.drop("_cnt")
     joined = b.join(offsets, [*group_cols, "_bucket"])
     wr = Window.partitionBy(*group_cols, "_bucket").orderBy(*_order_exprs(order_cols))
     return (joined.withColumn(name, F.col("_offset") + F.row_number().over(wr) - 1)

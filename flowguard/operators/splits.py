@@ -20,8 +20,11 @@ def temporal_split(df: DataFrame, order: str, cuts=(0.6, 0.8), labels=("T0", "T1
                    position="position") -> DataFrame:
     """Zero-based position p of n rows: below floor(c0 n) T0, below floor(c1 n) T1, else T2."""
     ranked = with_positions(df, [order], name=position, total_name="_n")
-    a = F.floor(F.col("_n") * F.lit(cuts[0]))
-    b = F.floor(F.col("_n") * F.lit(cuts[1]))
+    fa, fb = Fraction(str(cuts[0])), Fraction(str(cuts[1]))
+    # floor(c * n) in exact integer arithmetic
+    a = (F.col("_n") * F.lit(fa.numerator)).cast("bigint") / F.lit(fa.denominator)
+    b = (F.col("_n") * F.lit(fb.numerator)).cast("bigint") / F.lit(fb.denominator)
+    a, b = F.floor(a), F.floor(b)
     split = (F.when(F.col(position) < a, F.lit(labels[0]))
              .when(F.col(position) < b, F.lit(labels[1])).otherwise(F.lit(labels[2])))
     return ranked.withColumn("split", split).drop("_n")
