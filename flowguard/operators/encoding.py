@@ -66,7 +66,7 @@ def align_columns(train: DataFrame, test: DataFrame, how: str = "left", fill=0):
 def decode_one_hot(df: DataFrame, cols, levels, name: str) -> F.Column:
     """The level of the first largest indicator (all zeros give the first level)."""
     arr = F.array(*[F.col(c).cast("double") for c in cols])
-    return F.element_at(F.array(*[F.lit(v) for v in levels]), F.array_position(arr, F.array_max(arr))).alias(name)
+    return F.element_at(F.array(*[F.lit(v) for v in levels]), F.array_position(arr, F.array_max(arr)).cast("int")).alias(name)
 
 
 def fit_minmax(df: DataFrame, cols) -> dict:

@@ -10,9 +10,8 @@ from flowguard.session import stage_path
 from flowguard.sources.tables import load_table
 
 UNSW_FLOW_COLUMNS = ["flow_id", "source_part", "srcip", "dstip", "proto", "service", "state", "dur",
-                     "sbytes", "dbytes", F.col("Spkts").alias("spkts"), F.col("Dpkts").alias("dpkts"),
-                     F.col("Sintpkt").alias("sintpkt"), F.col("Stime").alias("stime"), "attack_cat",
-                     "binary_label"]
+                     "sbytes", "dbytes", "Spkts AS spkts", "Dpkts AS dpkts", "Sintpkt AS sintpkt",
+                     "Stime AS stime", "attack_cat", "binary_label"]
 
 
 def unsw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def ingest_unsw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = stage_path(spark, "ingest", "unsw")
     clean_unsw(raw).write.mode("overwrite").partitionBy("source_part").parquet(f"{out}/flows")
     quarantine_unsw(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/flows").select(*UNSW_FLOW_COLUMNS)
+    return spark.read.parquet(f"{out}/flows").selectExpr(*UNSW_FLOW_COLUMNS)
 
 
 def ingest_kdd_flows(spark: SparkSession, data_dir: str) -> DataFrame:
