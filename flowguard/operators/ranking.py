@@ -103,3 +103,20 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), name="q
     t = targets.join(lo, [*group_cols, "q"]).join(hi, [*group_cols, "q"])
     return t.select(*group_cols, "q",
                     (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias(name))
+
+
+def with_prefix_max(df: DataFrame, order_col: str, value_col: str, name: str, group_cols=(),
+                    n_buckets=DEFAULT_BUCKETS) -> DataFrame:
+    """Add the maximum of ``value_col`` over the rows strictly before each row in ``order_col``
+    order (null for the first row); ``order_col`` must be unique within a group."""
+    group_cols = list(group_cols)
+    b = _bucketize(df, order_col, n_buckets, "_bucket")
+    tops = b.groupBy(*group_cols, "_bucket").agg(F.max(value_col).alias("_bmax"))
+    w = (Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_pm_before", F.max("_bmax").over(w)).drop("_bmax")
+    joined = b.join(tops, [*group_cols, "_bucket"])
+    wr = (Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(order_col).asc_nulls_first())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    return (joined.withColumn(name, F.greatest(F.col("_pm_before"), F.max(value_col).over(wr)))
+            .drop("_pm_before", "_bucket"))

@@ -27,3 +27,28 @@ def stage_root(spark: SparkSession) -> str:
 def stage_path(spark: SparkSession, *parts: str) -> str:
     """A path below the stage root, e.g. stage_path(spark, "harmonized", "unsw")."""
     return "/".join([stage_root(spark), "stages", *parts])
+
+
+_SHIPPED = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (``addPyFile`` of a zip of it), once per
+    Spark context; jobs that run Python on executors call it before planning."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="flowguard-pkg-"), "flowguard.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

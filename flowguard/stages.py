@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from flowguard.session import stage_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def list_children(spark: SparkSession, path: str):
+    """Names of the entries directly below ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
 def cached_stage(spark: SparkSession, name: str, data_dir: str, build, partition_by=()) -> DataFrame:
     """Read stage ``name`` for ``data_dir`` if a complete copy exists, else build and write it."""
     key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     path = stage_path(spark, "cache", name, key)
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         df = build()
         w = df.write.mode("overwrite")
         if partition_by:
