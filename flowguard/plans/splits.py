@@ -121,3 +121,14 @@ b AS (SELECT flow_id, binary_label FROM kdd_clean WHERE binary_label = 0
       ORDER BY {UNIFORM.format(seed=42, purpose='downsample', key='flow_id')}, flow_id LIMIT 120000)
 SELECT * FROM b UNION ALL SELECT flow_id, binary_label FROM kdd_clean WHERE binary_label <> 0
 """
+
+
+def smote(spark: SparkSession, data_dir: str, k=5, seed=42) -> DataFrame:
+    """KDD attack categories oversampled to the size of the largest by SMOTE interpolation."""
+    from flowguard.operators.smote import smote as oversample
+    from flowguard.plans.harmonize import harmonized_kdd
+    from flowguard.schema import HARMONIZED_FEATURES
+    h = harmonized_kdd(spark, data_dir).where((F.col("dataset") == "kdd") & F.col("category").isNotNull())
+    rows = h.select("flow_id", "category", F.array(*HARMONIZED_FEATURES).alias("features"))
+    out = oversample(rows, "features", "category", "flow_id", k, seed)
+    return out.select("origin", "category", "features")
