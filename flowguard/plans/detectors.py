@@ -49,3 +49,34 @@ def detect_isolation_forest(spark: SparkSession, data_dir: str, contamination=0.
     scored = forest.transform(rows.select("flow_id", "split", "binary_label", *HARMONIZED_FEATURES)).cache()
     cut = exact_quantiles(scored, "score", [1.0 - contamination], name="t").first()["t"]
     return scored.withColumn("prediction", (F.col("score") > F.lit(cut)).cast("int")).select(*OUT)
+
+
+def _one_class(spark, data_dir, model, contamination=0.13, epochs=30):
+    from flowguard.models.nets import score_frame, train_averaged
+    h = harmonized_unsw(spark, data_dir)
+    normal = h.where((F.col("split") == "T0") & (F.col("binary_label") == 0))
+    train_averaged(model, normal, HARMONIZED_FEATURES, epochs=epochs)
+    train_scores = score_frame(model, normal.select("flow_id", *HARMONIZED_FEATURES), HARMONIZED_FEATURES)
+    cut = exact_quantiles(train_scores, "score", [1.0 - contamination], name="t").first()["t"]
+    test = h.where(F.col("split") == "T2")
+    scored = score_frame(model, test.select("flow_id", "split", "binary_label", *HARMONIZED_FEATURES),
+                         HARMONIZED_FEATURES)
+    return scored.withColumn("prediction", (F.col("score") >= F.lit(cut)).cast("int")).select(*OUT)
+
+
+def detect_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autoencoder trained on benign T0 flows; T2 flows scored by reconstruction error."""
+    from flowguard.models.nets import AutoEncoder
+    return _one_class(spark, data_dir, AutoEncoder(len(HARMONIZED_FEATURES)))
+
+
+def detect_vae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variational autoencoder on benign T0 flows; T2 flows scored by reconstruction error only."""
+    from flowguard.models.nets import VariationalAutoEncoder
+    return _one_class(spark, data_dir, VariationalAutoEncoder(len(HARMONIZED_FEATURES)))
+
+
+def detect_deep_svdd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deep SVDD on benign T0 flows; T2 flows scored by squared distance to the centre."""
+    from flowguard.models.nets import DeepSVDD
+    return _one_class(spark, data_dir, DeepSVDD(len(HARMONIZED_FEATURES)))
