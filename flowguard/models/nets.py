@@ -134,14 +134,90 @@ class DeepSVDD:
         return ((self.embed(x) - self.center) ** 2).sum(axis=1)
 
 
-def _adam_epoch(model, x, rng, rate, batch):
+def _conv_cols(x, k):
+    """(batch, time, channels) to (batch, time, k * channels): the zero-padded time neighbourhood
+    of every step, so a same-length convolution is one matrix product."""
+    pad = k // 2
+    xp = np.pad(x, ((0, 0), (pad, pad), (0, 0)))
+    t = x.shape[1]
+    return np.concatenate([xp[:, j:j + t, :] for j in range(k)], axis=2)
+
+
+def _conv_cols_back(g, k, channels):
+    """Gradient of ``_conv_cols``: add each neighbourhood slice back onto its time step."""
+    pad = k // 2
+    b, t, _ = g.shape
+    gp = np.zeros((b, t + 2 * pad, channels))
+    for j in range(k):
+        gp[:, j:j + t, :] += g[:, :, j * channels:(j + 1) * channels]
+    return gp[:, pad:pad + t, :]
+
+
+class SequenceCNN:
+    """Classifier of flow windows (``steps`` flows of ``channels`` features, flattened oldest
+    first): two same-length ReLU convolutions over time (32 and 64 filters, kernel 3), mean over
+    time, a 64-32 ReLU layer with dropout, and two softmax outputs trained by cross-entropy. The
+    score is the softmax probability of the attack class."""
+
+    def __init__(self, steps, channels, seed=42, filters=(32, 64), kernel=3, hidden=32, dropout=0.3):
+        rng = np.random.default_rng(seed)
+        self.steps, self.channels, self.kernel, self.dropout = steps, channels, kernel, dropout
+        c1, c2 = filters
+        self.params = (_init([kernel * channels, c1], rng) + _init([kernel * c1, c2], rng)
+                       + _init([c2, hidden, 2], rng))
+
+    def _forward(self, x, rng=None):
+        p, k = self.params, self.kernel
+        x = x.reshape(len(x), self.steps, self.channels)
+        cols1 = _conv_cols(x, k)
+        h1 = np.maximum(cols1 @ p[0] + p[1], 0)
+        cols2 = _conv_cols(h1, k)
+        h2 = np.maximum(cols2 @ p[2] + p[3], 0)
+        pooled = h2.mean(axis=1)
+        h3 = np.maximum(pooled @ p[4] + p[5], 0)
+        mask = None
+        if rng is not None and self.dropout > 0:
+            mask = (rng.random(h3.shape) >= self.dropout) / (1.0 - self.dropout)
+            h3 = h3 * mask
+        logits = h3 @ p[6] + p[7]
+        z = logits - logits.max(axis=1, keepdims=True)
+        prob = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+        return prob, (cols1, h1, cols2, h2, pooled, h3, mask)
+
+    def loss_grad(self, x, rng, y):
+        p, k = self.params, self.kernel
+        prob, (cols1, h1, cols2, h2, pooled, h3, mask) = self._forward(x, rng)
+        n = len(x)
+        y = y.astype(int)
+        loss = -np.log(np.clip(prob[np.arange(n), y], 1e-12, None)).mean()
+        g = prob.copy()
+        g[np.arange(n), y] -= 1.0
+        g /= n
+        g6, g7 = h3.T @ g, g.sum(axis=0)
+        g = g @ p[6].T
+        if mask is not None:
+            g = g * mask
+        g = g * (h3 > 0)
+        g4, g5 = pooled.T @ g, g.sum(axis=0)
+        g = g @ p[4].T
+        g = np.repeat(g[:, None, :] / self.steps, self.steps, axis=1) * (h2 > 0)
+        g2, g3 = cols2.reshape(-1, cols2.shape[2]).T @ g.reshape(-1, g.shape[2]), g.sum(axis=(0, 1))
+        g = _conv_cols_back(g @ p[2].T, k, h1.shape[2]) * (h1 > 0)
+        g0, g1 = cols1.reshape(-1, cols1.shape[2]).T @ g.reshape(-1, g.shape[2]), g.sum(axis=(0, 1))
+        return float(loss), [g0, g1, g2, g3, g4, g5, g6, g7]
+
+    def score(self, x, keys=None):
+        return self._forward(x)[0][:, 1]
+
+
+def _adam_epoch(model, x, rng, rate, batch, y=None):
     m = [np.zeros_like(p) if p is not None else None for p in model.params]
     v = [np.zeros_like(p) if p is not None else None for p in model.params]
     order = rng.permutation(len(x))
     step = 0
     for s in range(0, len(x), batch):
-        xb = x[order[s:s + batch]]
-        _, grads = model.loss_grad(xb, rng)
+        idx = order[s:s + batch]
+        _, grads = model.loss_grad(x[idx], rng) if y is None else model.loss_grad(x[idx], rng, y[idx])
         step += 1
         for i, g in enumerate(grads):
             if g is None:
@@ -154,12 +230,14 @@ def _adam_epoch(model, x, rng, rate, batch):
 
 
 def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=256, seed=42, key="flow_id",
-                   min_batches=20):
-    """Parameter-averaged training; returns the model with averaged weights."""
+                   min_batches=20, label=None):
+    """Parameter-averaged training; returns the model with averaged weights. With ``label`` the
+    model is supervised and its loss also takes the batch's labels."""
     spark = df.sparkSession
     ship_package(spark)
     feats = list(features)
-    data = df.select(key, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
+    extra = [F.col(label).cast("int").alias(label)] if label else []
+    data = df.select(key, *extra, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
     # each worker should take a useful number of steps per epoch: at least ``min_batches`` batches
     n = data.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism * 4, n // (batch * min_batches)))
@@ -185,11 +263,12 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
             rows = [pdf for pdf in batches]
             if not rows:
                 return
-            pdf = pd.concat(rows, ignore_index=True)
+            pdf = pd.concat(rows, ignore_index=True).sort_values(key, ignore_index=True)
             x = pdf[feats].to_numpy(dtype=float)
+            y = pdf[label].to_numpy() if label else None
             first = int(pdf[key].iloc[0]) if len(pdf) else 0
             rng = np.random.default_rng([seed, epoch, first & 0x7FFFFFFF])
-            _adam_epoch(m, x, rng, rate, batch)
+            _adam_epoch(m, x, rng, rate, batch, y)
             yield pd.DataFrame({"n": [len(x)], "w": [pickle.dumps(m.params)]})
 
         parts = data.mapInPandas(run, "n bigint, w binary").collect()

@@ -80,3 +80,20 @@ def detect_deep_svdd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep SVDD on benign T0 flows; T2 flows scored by squared distance to the centre."""
     from flowguard.models.nets import DeepSVDD
     return _one_class(spark, data_dir, DeepSVDD(len(HARMONIZED_FEATURES)))
+
+
+def detect_sequence_cnn(spark: SparkSession, data_dir: str, w: int = 10, epochs: int = 30) -> DataFrame:
+    """A 1-D convolutional network trained on T0 windows of w consecutive flows, scoring T2
+    windows by the softmax probability that the window's last flow is an attack."""
+    from flowguard.models.nets import SequenceCNN, score_frame, train_averaged
+    from flowguard.plans.sequences import sequence_windows
+    n = w * len(HARMONIZED_FEATURES)
+    cols = [f"v{i}" for i in range(n)]
+    windows = sequence_windows(spark, data_dir, w).select(
+        F.col("end_flow_id").alias("flow_id"), "split", F.col("label").alias("binary_label"),
+        *[F.col("window")[i].cast("double").alias(c) for i, c in enumerate(cols)])
+    model = SequenceCNN(w, len(HARMONIZED_FEATURES))
+    train_averaged(model, windows.where(F.col("split") == "T0"), cols, epochs=epochs, batch=128,
+                   label="binary_label")
+    scored = score_frame(model, windows.where(F.col("split") == "T2"), cols)
+    return scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int")).select(*OUT)

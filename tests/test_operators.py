@@ -128,3 +128,40 @@ def test_smote_small_classes(spark):
         assert r["f"][0] == 0.0 and 0.0 <= r["f"][1] <= 2.0   # on segments between class-b points
     tiny = spark.createDataFrame([(1, "a", [1.0]), (2, "a", [2.0]), (3, "b", [5.0])], "id long, c string, f array<double>")
     assert smote(tiny, "f", "c", "id").count() == 3
+
+
+def test_sequence_cnn_gradients():
+    from flowguard.models.nets import SequenceCNN
+    m = SequenceCNN(4, 3, filters=(5, 6), hidden=4, dropout=0.0)
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(7, 12)), rng.integers(0, 2, 7)
+    _, grads = m.loss_grad(x, None, y)
+    for i, p in enumerate(m.params):
+        for idx in itertools.islice(np.ndindex(p.shape), 20):
+            old = p[idx]
+            p[idx] = old + 1e-6
+            up, _ = m.loss_grad(x, None, y)
+            p[idx] = old - 1e-6
+            down, _ = m.loss_grad(x, None, y)
+            p[idx] = old
+            assert abs((up - down) / 2e-6 - grads[i][idx]) < 1e-6
+
+
+def test_sequence_cnn_learns_last_flow(spark):
+    """Windows whose last step is shifted are attacks; the trained network ranks them first."""
+    from flowguard.models.nets import SequenceCNN, score_frame, train_averaged
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(1200):
+        y = int(rng.random() < 0.3)
+        x = rng.normal(size=(4, 2))
+        x[-1] += 2.0 * y
+        rows.append((i, y, *map(float, x.ravel())))
+    cols = [f"v{i}" for i in range(8)]
+    df = spark.createDataFrame(rows, ["flow_id", "binary_label", *cols])
+    model = train_averaged(SequenceCNN(4, 2, filters=(4, 8), hidden=8), df, cols, epochs=10, batch=64,
+                           label="binary_label")
+    scored = score_frame(model, df, cols).toPandas()
+    attack = scored[scored.binary_label == 1].score.mean()
+    benign = scored[scored.binary_label == 0].score.mean()
+    assert attack > benign + 0.3
