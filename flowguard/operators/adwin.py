@@ -11,6 +11,7 @@ partitions, and a ``mapInPandas`` task walks its keys batch by batch, holding on
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,13 +142,14 @@ def _drift_task(key: str, value: str, params: dict):
             out_k, out_p = [], []
             for k, v in zip(keys, vals):
                 if k != current:
+                    # a key's first row emits a marker (position -1), so keys without drifts are kept
                     current, stream = k, AdwinStream(**params)
                     out_k.append(k)
-                    out_p.append(None)
+                    out_p.append(-1)
                 if stream.feed(v):
                     out_k.append(k)
                     out_p.append(stream.position - 1)
-            yield pd.DataFrame({key: out_k, "position": pd.array(out_p, dtype="Int64")})
+            yield pd.DataFrame({key: pd.Series(out_k, dtype=object), "position": np.array(out_p, dtype=np.int64)})
     return run
 
 
@@ -160,6 +162,7 @@ def adwin_drift(df: DataFrame, key: str, order_cols, value: str, delta=0.002, cl
                   grace_period=grace_period)
     ordered = df.select(key, *order_cols, value).repartition(key).sortWithinPartitions(key, *order_cols)
     events = ordered.select(key, value).mapInPandas(_drift_task(key, value, params), f"{key} string, position bigint")
+    events = events.withColumn("position", F.when(F.col("position") >= 0, F.col("position")))
     agg = events.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("drift_positions"))
     return agg.select(key, F.size("drift_positions").cast("bigint").alias("n_drifts"),
                       F.try_element_at("drift_positions", F.lit(1)).alias("first_drift"), "drift_positions")
