@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str) -> DataFrame:
-    """Add ``out``: the index of ``key``'s quantile bucket (non-decreasing in key; nulls first)."""
+def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str, nulls_last: bool = False) -> DataFrame:
+    """Add ``out``: the index of ``key``'s quantile bucket (non-decreasing in key; nulls in the
+    first bucket, or in the last with ``nulls_last``)."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    keyed = df.withColumn("_bkey", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
+    keyed = df.withColumn("_bkey", F.coalesce(F.col(key).cast("double"),
+                                              F.lit(float("inf") if nulls_last else float("-inf"))))
     bounds = keyed.agg(F.percentile_approx("_bkey", probs, 10000).alias("b")).first()["b"] or []
     finite = sorted({b for b in bounds if b is not None and abs(b) != float("inf") and b == b})
     splits = [float("-inf")] + finite + [float("inf")]
@@ -26,18 +28,23 @@ def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str) -> DataFrame:
     return buck.transform(keyed).drop("_bkey")
 
 
-def _order_exprs(order_cols, descending=False):
-    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
+def _join_groups(left: DataFrame, right: DataFrame, cols) -> DataFrame:
+    """Equi-join on ``cols`` where null matches null, so rows with a null group are kept."""
+    cols = list(cols)
+    r = right.select(*[F.col(c).alias(f"_j_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [F.col(c).eqNullSafe(F.col(f"_j_{c}")) for c in cols]
+    return left.join(r, cond).drop(*[f"_j_{c}" for c in cols])
 
 
 def with_positions(df: DataFrame, order_cols, group_cols=(), name="position",
                    total_name=None, n_buckets=DEFAULT_BUCKETS) -> DataFrame:
     """Add the zero-based position of each row within ``group_cols`` ordered by ``order_cols``.
 
-    ``order_cols`` must break all ties. ``total_name`` optionally adds the group's row count."""
+    ``order_cols`` must break all ties; nulls sort last. ``total_name`` optionally adds the group's
+    row count."""
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    b = _bucketize(df, order_cols[0], n_buckets, "_bucket")
+    b = _bucketize(df, order_cols[0], n_buckets, "_bucket", nulls_last=True)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")
     offsets = counts.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
@@ -45,8 +52,8 @@ def with_positions(df: DataFrame, order_cols, group_cols=(), name="position",
         wt = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
         offsets = offsets.withColumn(total_name, F.sum("_cnt").over(wt))
     offsets = offsets.drop("_cnt")
-    joined = b.join(offsets, [*group_cols, "_bucket"])
-    wr = Window.partitionBy(*group_cols, "_bucket").orderBy(*_order_exprs(order_cols))
+    joined = _join_groups(b, offsets, [*group_cols, "_bucket"])
+    wr = Window.partitionBy(*group_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     return (joined.withColumn(name, F.col("_offset") + F.row_number().over(wr) - 1)
             .drop("_offset", "_bucket"))
 
@@ -65,7 +72,7 @@ def with_prefix_sums(df: DataFrame, order_col: str, value_cols, group_cols=(), d
     w = Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")
     for v in value_cols:
         totals = totals.withColumn(f"_o_{v}", F.sum(f"_t_{v}").over(w) - F.col(f"_t_{v}")).drop(f"_t_{v}")
-    joined = b.join(totals, [*group_cols, "_bucket"])
+    joined = _join_groups(b, totals, [*group_cols, "_bucket"])
     wr = (Window.partitionBy(*group_cols, "_bucket").orderBy(F.col("_okey").asc_nulls_first())
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for v in value_cols:
@@ -94,13 +101,13 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), name="q
     def value_at(rank_col, alias):
         r = ranked.select(*[F.col(g).alias(f"_r_{g}") for g in group_cols], "_v", "_first", "_last")
         t = targets.select(*group_cols, "q", F.col(rank_col).alias("_rank"))
-        cond = [F.col(g) == F.col(f"_r_{g}") for g in group_cols] + [
+        cond = [F.col(g).eqNullSafe(F.col(f"_r_{g}")) for g in group_cols] + [
             F.col("_first") <= F.col("_rank"), F.col("_last") >= F.col("_rank")]
         return t.join(r, on=cond).select(*group_cols, "q", F.col("_v").alias(alias))
 
     lo = value_at("_lo", "_vlo")
     hi = value_at("_hi", "_vhi")
-    t = targets.join(lo, [*group_cols, "q"]).join(hi, [*group_cols, "q"])
+    t = _join_groups(_join_groups(targets, lo, [*group_cols, "q"]), hi, [*group_cols, "q"])
     return t.select(*group_cols, "q",
                     (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias(name))
 
@@ -115,7 +122,7 @@ def with_prefix_max(df: DataFrame, order_col: str, value_col: str, name: str, gr
     w = (Window.partitionBy(*group_cols).orderBy("_bucket") if group_cols else Window.orderBy("_bucket")) \
         .rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.withColumn("_pm_before", F.max("_bmax").over(w)).drop("_bmax")
-    joined = b.join(tops, [*group_cols, "_bucket"])
+    joined = _join_groups(b, tops, [*group_cols, "_bucket"])
     wr = (Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(order_col).asc_nulls_first())
           .rowsBetween(Window.unboundedPreceding, -1))
     return (joined.withColumn(name, F.greatest(F.col("_pm_before"), F.max(value_col).over(wr)))

@@ -165,3 +165,17 @@ def test_sequence_cnn_learns_last_flow(spark):
     attack = scored[scored.binary_label == 1].score.mean()
     benign = scored[scored.binary_label == 0].score.mean()
     assert attack > benign + 0.3
+
+
+def test_positions_keep_null_groups_and_sort_nulls_last(spark):
+    """Rows with a null group or a null sort key keep their place: nulls sort last, as in SQL."""
+    rows = [(i, None if i % 7 == 0 else f"g{i % 3}", None if i % 5 == 0 else float(i % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, g string, v double")
+    got = {r["id"]: r["p"] for r in with_positions(df, ["v", "id"], ["g"], name="p").collect()}
+    assert len(got) == len(rows)
+    groups = {}
+    for i, g, v in rows:
+        groups.setdefault(g, []).append((v is None, v if v is not None else 0.0, i))
+    for members in groups.values():
+        for pos, (_, _, i) in enumerate(sorted(members)):
+            assert got[i] == pos
