@@ -4,6 +4,9 @@ A Markov model of random strings and one of ordinary words give each long word a
 ratio; a word that is far likelier as a random string is reported. Everything is made of DataFrame
 functions, so texts never leave the JVM."""
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +50,8 @@ def train_character_models(docs: DataFrame, limit: int = TRAINING_TEXTS) -> list
     """Log-likelihood ratio (random string against ordinary word) for each pair of characters.
 
     The labelled samples come from at most ``limit`` texts: known secrets in them and digests of
-    their ids, in hexadecimal and base 64, are random; the other long words are ordinary."""
+    their ids, in hexadecimal and base 64, are random; other words that several texts share are
+    ordinary (a word of one text alone may be a secret that no pattern knows)."""
     ids = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id")
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
@@ -55,20 +59,24 @@ def train_character_models(docs: DataFrame, limit: int = TRAINING_TEXTS) -> list
     rest = F.col("text")
     for _, pattern, _, _ in KNOWN:
         rest = F.regexp_replace(rest, pattern, " ")
-    words = texts.select(F.explode(F.array(
+    words = texts.select("doc_id", F.explode(F.array(
         F.struct(F.lit(1).alias("random"), F.concat(F.array(digest, F.base64(F.unhex(digest))), *secrets).alias("words")),
         F.struct(F.lit(0).alias("random"), F.regexp_extract_all(rest, F.lit(r"[A-Za-z0-9+/_=-]{8,}"), F.lit(0)).alias("words")))).alias("s")
-    ).select("s.random", F.explode("s.words").alias("word")).filter(F.length("word") >= 8)
+    ).select("doc_id", "s.random", F.explode("s.words").alias("word")).filter(F.length("word") >= 8)
+    words = words.groupBy("random", "word").agg(F.count_distinct("doc_id").alias("texts")).filter("random = 1 or texts > 1")
     pairs = words.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2)))).alias("pair"))
     number = [F.ascii(F.substr("pair", F.lit(i), F.lit(1))) - FIRST for i in (1, 2)]
     counts = {(r["random"], r["a"], r["b"]): r["count"] for r in pairs.groupBy("random", number[0].alias("a"), number[1].alias("b")).count().collect()}
-    total = {}
-    for (random, a, _), n in counts.items():
-        total[random, a] = total.get((random, a), 0) + n
+    before, after, total = Counter(), Counter(), Counter()
+    for (random, a, b), n in counts.items():
+        before[random, a] += n
+        after[random, b] += n
+        total[random] += n
 
     def log_share(random, a, b):
-        from math import log
-        return log((counts.get((random, a, b), 0) + 0.5) / (total.get((random, a), 0) + 0.5 * STATES))
+        """Share of ``b`` after ``a``; where ``a`` is rare, the share of ``b`` anywhere counts more."""
+        anywhere = (after[random, b] + 0.5) / (total[random] + 0.5 * STATES)
+        return log((counts.get((random, a, b), 0) + 10 * anywhere) / (before[random, a] + 10))
 
     return [round(log_share(1, a, b) - log_share(0, a, b), 3) if a and b else 0.0 for a in range(STATES) for b in range(STATES)]
 
