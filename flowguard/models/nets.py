@@ -210,11 +210,11 @@ class SequenceCNN:
         return self._forward(x)[0][:, 1]
 
 
-def _adam_epoch(model, x, rng, rate, batch, y=None):
-    m = [np.zeros_like(p) if p is not None else None for p in model.params]
-    v = [np.zeros_like(p) if p is not None else None for p in model.params]
+def _adam_epoch(model, moments, x, rng, rate, batch, y=None):
+    """One pass over ``x``. ``moments`` (first and second moments, steps so far) carry over from the
+    last epoch; returns them as they are after this one."""
+    m, v, step = [list(k) for k in moments[:2]] + [moments[2]]
     order = rng.permutation(len(x))
-    step = 0
     for s in range(0, len(x), batch):
         idx = order[s:s + batch]
         _, grads = model.loss_grad(x[idx], rng) if y is None else model.loss_grad(x[idx], rng, y[idx])
@@ -227,20 +227,20 @@ def _adam_epoch(model, x, rng, rate, batch, y=None):
             mh = m[i] / (1 - 0.9 ** step)
             vh = v[i] / (1 - 0.999 ** step)
             model.params[i] = model.params[i] - rate * mh / (np.sqrt(vh) + 1e-8)
+    return m, v, step
 
 
 def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=256, seed=42, key="flow_id",
-                   min_batches=20, label=None):
-    """Parameter-averaged training; returns the model with averaged weights. With ``label`` the
+                   part_rows=20_000, label=None):
+    """Parameter-averaged training; returns the model with averaged weights. Every ``part_rows`` rows
+    are trained on by themselves in an epoch, whatever the cluster, so a seed gives the same model. With ``label`` the
     model is supervised and its loss also takes the batch's labels."""
     spark = df.sparkSession
     ship_package(spark)
     feats = list(features)
     extra = [F.col(label).cast("int").alias(label)] if label else []
     data = df.select(key, *extra, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
-    # each worker should take a useful number of steps per epoch: at least ``min_batches`` batches
-    n = data.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, n // (batch * min_batches)))
+    parts = max(1, round(data.count() / part_rows))
     data = data.repartition(parts, key).cache()
     if getattr(model, "center", "absent") is None:
         # the centre: mean output of the untrained network, one aggregate over the rows
@@ -255,11 +255,16 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
         parts = data.mapInPandas(centre, "n bigint, s binary").collect()
         total = sum(r["n"] for r in parts)
         model.center = sum(pickle.loads(r["s"]) for r in parts) / max(total, 1)
+    def mean(stacks, total):
+        return [None if p is None else sum(n * w[i] for n, w in stacks) / total for i, p in enumerate(model.params)]
+
+    zeros = [None if p is None else np.zeros_like(p) for p in model.params]
+    moments = (zeros, zeros, 0)
     for epoch in range(epochs):
-        current = spark.sparkContext.broadcast(model)
+        current = spark.sparkContext.broadcast((model, moments))
 
         def run(batches, epoch=epoch):
-            m = pickle.loads(pickle.dumps(current.value))
+            m, before = pickle.loads(pickle.dumps(current.value))
             rows = [pdf for pdf in batches]
             if not rows:
                 return
@@ -268,8 +273,8 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
             y = pdf[label].to_numpy() if label else None
             first = int(pdf[key].iloc[0]) if len(pdf) else 0
             rng = np.random.default_rng([seed, epoch, first & 0x7FFFFFFF])
-            _adam_epoch(m, x, rng, rate, batch, y)
-            yield pd.DataFrame({"n": [len(x)], "w": [pickle.dumps(m.params)]})
+            after = _adam_epoch(m, before, x, rng, rate, batch, y)
+            yield pd.DataFrame({"n": [len(x)], "w": [pickle.dumps((m.params, *after))]})
 
         parts = data.mapInPandas(run, "n bigint, w binary").collect()
         current.unpersist()
@@ -277,8 +282,9 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
         if total == 0:
             break
         stacks = [(r["n"], pickle.loads(r["w"])) for r in parts]
-        model.params = [None if p is None else sum(n * w[i] for n, w in stacks) / total
-                        for i, p in enumerate(model.params)]
+        first, second = (mean([(n, w[k]) for n, w in stacks], total) for k in (1, 2))
+        moments = (first, second, max(w[3] for _, w in stacks))
+        model.params = mean([(n, w[0]) for n, w in stacks], total)
     data.unpersist()
     return model
 

@@ -38,7 +38,8 @@ def perceptron(features, label="binary_label", hidden=(64, 32), max_iter=100, se
 
 
 def fit(spark: SparkSession, pipeline: Pipeline, train: DataFrame, cache_key: str = None) -> PipelineModel:
-    """Fit, or load the model saved under ``cache_key`` in the stage folder by an earlier fit."""
+    """Fit, or load the model that an earlier fit saved in the stage folder. ``cache_key`` names the
+    training rows; all parameters of the pipeline, its seed included, are part of the key as well."""
     stage_root(spark)
     # every boosting level is one pass over the rows: a training table with fewer partitions
     # than cores (a small stage read back) is spread over all cores first
@@ -47,11 +48,14 @@ def fit(spark: SparkSession, pipeline: Pipeline, train: DataFrame, cache_key: st
         train = train.repartition(cores)
     if cache_key is None:
         return pipeline.fit(train)
-    path = stage_path(spark, "models", hashlib.md5(cache_key.encode()).hexdigest()[:16])
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
+    settings = sorted(f"{type(s).__name__}.{p.name}={v}" for s in pipeline.getStages() for p, v in s.extractParamMap().items()
+                      if p.name not in ("outputCol", "predictionCol"))
+    path = stage_path(spark, "models", hashlib.md5("|".join([cache_key, *settings]).encode()).hexdigest()[:16])
+    if path_exists(spark, f"{path}/complete"):
+        return PipelineModel.load(f"{path}/model")
     model = pipeline.fit(train)
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(f"{path}/model")
+    spark.range(0).write.mode("overwrite").parquet(f"{path}/complete")  # written last: a half-saved model is fitted anew
     return model
 
 

@@ -69,9 +69,9 @@ def pr_auc(df: DataFrame, by, score="score", label="label") -> DataFrame:
     c = _score_counts(df, by, score, label)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
-    r = tp / F.col("P")
+    r = safe_div(tp, F.col("P"))
     p = tp / (tp + fp)
-    r0 = tp0 / F.col("P")
+    r0 = safe_div(tp0, F.col("P"))
     p0 = F.when(tp0 + fp0 == 0, F.lit(1.0)).otherwise(tp0 / (tp0 + fp0))
     area = (r - r0) * (p + p0) / 2
     out = c.groupBy(*by).agg(F.sum(area).alias("_a"), F.first("P").alias("positives"),

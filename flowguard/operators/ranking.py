@@ -10,16 +10,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Rows that a bucket should hold, and the bounds of the number of buckets: more than MOST would be
+#: finer than the approximate quantiles that cut them.
+BUCKET_ROWS, FEWEST, MOST = 250_000, 64, 4096
 
 
-def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str, nulls_last: bool = False) -> DataFrame:
+def bucket_count(rows: int) -> int:
+    """Buckets for a table: they double with the rows, so that a task's share stays the same."""
+    n = FEWEST
+    while n < MOST and n * BUCKET_ROWS < rows:
+        n *= 2
+    return n
+
+
+def _bucketize(df: DataFrame, key: str, n_buckets: int | None, out: str, nulls_last: bool = False) -> DataFrame:
     """Add ``out``: the index of ``key``'s quantile bucket (non-decreasing in key; nulls in the
-    first bucket, or in the last with ``nulls_last``)."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
+    first bucket, or in the last with ``nulls_last``). Without ``n_buckets`` their number follows
+    the rows; one that is given must be a power of two up to MOST."""
+    probs = [i / MOST for i in range(1, MOST)]
     keyed = df.withColumn("_bkey", F.coalesce(F.col(key).cast("double"),
                                               F.lit(float("inf") if nulls_last else float("-inf"))))
-    bounds = keyed.agg(F.percentile_approx("_bkey", probs, 10000).alias("b")).first()["b"] or []
+    found = keyed.agg(F.percentile_approx("_bkey", probs, 20000).alias("b"), F.count(F.lit(1)).alias("n")).first()
+    step = MOST // (n_buckets or bucket_count(found["n"]))
+    bounds = (found["b"] or [])[step - 1::step]
     finite = sorted({b for b in bounds if b is not None and abs(b) != float("inf") and b == b})
     splits = [float("-inf")] + finite + [float("inf")]
     if len(splits) < 3:
@@ -37,7 +50,7 @@ def _join_groups(left: DataFrame, right: DataFrame, cols) -> DataFrame:
 
 
 def with_positions(df: DataFrame, order_cols, group_cols=(), name="position",
-                   total_name=None, n_buckets=DEFAULT_BUCKETS) -> DataFrame:
+                   total_name=None, n_buckets=None) -> DataFrame:
     """Add the zero-based position of each row within ``group_cols`` ordered by ``order_cols``.
 
     ``order_cols`` must break all ties; nulls sort last. ``total_name`` optionally adds the group's
@@ -59,7 +72,7 @@ def with_positions(df: DataFrame, order_cols, group_cols=(), name="position",
 
 
 def with_prefix_sums(df: DataFrame, order_col: str, value_cols, group_cols=(), descending=False,
-                     prefix="cum_", n_buckets=DEFAULT_BUCKETS) -> DataFrame:
+                     prefix="cum_", n_buckets=None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` within groups along ``order_col``.
 
     ``order_col`` must be unique within a group (aggregate ties first), so the running sum at a
@@ -81,7 +94,7 @@ def with_prefix_sums(df: DataFrame, order_col: str, value_cols, group_cols=(), d
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), name="quantile",
-                    n_buckets=DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets=None) -> DataFrame:
     """Linearly interpolated quantiles at positions q*(n-1) of the sorted non-null values.
 
     Returns one row per (group, q) with columns ``q`` and ``name``. Values are first counted per
@@ -113,7 +126,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), name="q
 
 
 def with_prefix_max(df: DataFrame, order_col: str, value_col: str, name: str, group_cols=(),
-                    n_buckets=DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets=None) -> DataFrame:
     """Add the maximum of ``value_col`` over the rows strictly before each row in ``order_col``
     order (null for the first row); ``order_col`` must be unique within a group."""
     group_cols = list(group_cols)

@@ -3,18 +3,14 @@
 Randomness comes from a hash of (seed, purpose, key); order statistics use the bucketed
 positions of :mod:`flowguard.operators.ranking`, never a single-task window."""
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.columns import seeded_uniform
 from flowguard.operators.ranking import with_positions
 
-MAX_CLASSES = 10_000
-LIMIT_SAMPLE_MAX = 100_000
-
 
 def temporal_split(df: DataFrame, order: str, cuts=(0.6, 0.8), labels=("T0", "T1", "T2"),
                    position="position") -> DataFrame:
@@ -30,37 +26,34 @@ def temporal_split(df: DataFrame, order: str, cuts=(0.6, 0.8), labels=("T0", "T1
     return ranked.withColumn("split", split).drop("_n")
 
 
-def class_quotas(counts: dict, share: float) -> dict:
-    """Test rows per class: ceil(share * n) in total, proportional to class sizes, remainders by
-    largest fractional part, ties to the larger class and then the name."""
-    n = sum(counts.values())
-    if n == 0:
-        return {k: 0 for k in counts}
-    total = math.ceil(Fraction(str(share)) * n)
-    quota = {k: (total * v) // n for k, v in counts.items()}
-    remainder = {k: (total * v) % n for k, v in counts.items()}
-    rest = total - sum(quota.values())
-    order = sorted(counts, key=lambda k: (-remainder[k], -counts[k], k is None, str(k)))
-    for k in order[:rest]:
-        quota[k] += 1
-    return quota
+def class_quotas(counts: DataFrame, share: float) -> DataFrame:
+    """Add ``_quota``, the test rows of each class, to a table of ``_class`` and ``n``: ceil(share * n)
+    in total, proportional to class sizes, remainders by largest fractional part, ties to the larger
+    class and then the name (null last)."""
+    part = Fraction(str(share))
+
+    def whole(number, divisor):  # exact quotient of large numbers, rounded down
+        return ((number - number % divisor) / divisor).cast("decimal(18,0)")
+
+    rows = F.sum("n").over(Window.partitionBy()).cast("decimal(18,0)")
+    counts = counts.withColumn("_rows", rows).withColumn("_total", whole(F.col("_rows") * part.numerator + (part.denominator - 1), F.lit(part.denominator)))
+    exact = F.col("_total") * F.col("n").cast("decimal(18,0)")
+    counts = counts.withColumn("_floor", whole(exact, F.col("_rows")).cast("bigint")).withColumn("_rest", exact % F.col("_rows"))
+    order = Window.orderBy(F.col("_rest").desc(), F.col("n").desc(), F.col("_class").asc_nulls_last())
+    left = F.col("_total") - F.sum("_floor").over(Window.partitionBy())
+    return (counts.withColumn("_left", left).withColumn("_quota", F.col("_floor") + F.when(F.row_number().over(order) <= F.col("_left"), 1).otherwise(0))
+            .drop("_rows", "_total", "_floor", "_rest", "_left"))
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_share=0.3, seed=42,
                      names=("train", "test")) -> DataFrame:
     """Disjoint split keeping class shares exactly; which rows go to test is a seeded hash."""
-    rows = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError("too many classes for a stratified split")
-    quota = class_quotas({r[label]: r["n"] for r in rows}, test_share)
+    quotas = class_quotas(df.groupBy(F.col(label).alias("_class")).agg(F.count(F.lit(1)).alias("n")), test_share)
     u = df.withColumn("_u", seeded_uniform(seed, "stratified", key))
     ranked = with_positions(u, ["_u", key], group_cols=[label], name="_p")
-    q = F.lit(0)
-    for k, v in quota.items():
-        cond = F.col(label).isNull() if k is None else (F.col(label) == F.lit(k))
-        q = F.when(cond, F.lit(v)).otherwise(q)
-    return ranked.withColumn("split", F.when(F.col("_p") < q, F.lit(names[1])).otherwise(F.lit(names[0]))) \
-        .drop("_u", "_p")
+    joined = ranked.join(quotas.select("_class", "_quota"), F.col(label).eqNullSafe(F.col("_class")))
+    return joined.withColumn("split", F.when(F.col("_p") < F.col("_quota"), F.lit(names[1])).otherwise(F.lit(names[0]))) \
+        .drop("_u", "_p", "_class", "_quota")
 
 
 def holdout_by_type(df: DataFrame, type_col: str, key: str, train_types, test_types, shared="normal",
@@ -74,13 +67,9 @@ def holdout_by_type(df: DataFrame, type_col: str, key: str, train_types, test_ty
 
 
 def sample_exact(df: DataFrame, n: int, key: str, seed=42, purpose="sample") -> DataFrame:
-    """min(n, rows) rows without replacement, each equally likely, chosen by a seeded hash.
-
-    Small samples use a distributed top-n (per-partition top-n, then a merge of n rows per
-    partition); large ones use bucketed positions so no task holds n rows."""
+    """min(n, rows) rows without replacement, each equally likely, chosen by a seeded hash: the first
+    n positions in the order of the hash, found without a task that holds n rows."""
     u = df.withColumn("_u", seeded_uniform(seed, purpose, key))
-    if n <= LIMIT_SAMPLE_MAX:
-        return u.orderBy("_u", key).limit(n).drop("_u")
     return with_positions(u, ["_u", key], name="_p").where(F.col("_p") < n).drop("_u", "_p")
 
 

@@ -10,13 +10,14 @@ from flowguard.operators.ranking import exact_quantiles
 from flowguard.plans.harmonize import harmonized_kdd, harmonized_unsw
 from flowguard.plans.ingest import unsw_flows
 from flowguard.schema import HARMONIZED_FEATURES
+from flowguard.stages import data_version
 
 OUT = ["flow_id", "split", "score", "prediction", "binary_label"]
 
 
 def boosted_model(spark, data_dir, train: DataFrame, features, preset="xgb", tag="", **override):
     cfg = {**trees.PRESETS[preset], **override}
-    key = f"gbt|{data_dir}|{tag}|{','.join(features)}|{sorted(cfg.items())}"
+    key = f"gbt|{data_version(spark, data_dir)}|{tag}|{','.join(features)}|{sorted(cfg.items())}"
     return trees.fit(spark, trees.boosted_trees(features, trees=cfg["trees"], depth=cfg["depth"], rate=cfg["rate"]),
                      train, key)
 
@@ -31,7 +32,7 @@ def detect_boosted_trees(spark: SparkSession, data_dir: str, preset="xgb") -> Da
 def detect_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 64-32 perceptron fitted on harmonized NSL train rows; probability for every test row."""
     nsl = harmonized_kdd(spark, data_dir).where(F.col("dataset") == "nsl")
-    key = f"mlp|{data_dir}|nsl"
+    key = f"mlp|{data_version(spark, data_dir)}|nsl"
     model = trees.fit(spark, trees.perceptron(HARMONIZED_FEATURES), nsl.where(F.col("split") == "train"), key)
     return trees.score(model, nsl.where(F.col("split") == "test")).select(*OUT)
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowguard.stages import cached_stage
+from flowguard.operators.ranking import exact_quantiles
 from flowguard.operators import encoding as enc
 from flowguard.operators.cleaning import clean_unsw, filter_iot_profile
 from flowguard.operators.splits import stratified_split, temporal_split
@@ -70,6 +72,13 @@ def _numeric(df, exclude):
     return [c for c, t in df.dtypes if t in ("bigint", "int", "double") and c not in exclude]
 
 
+def _medians(df: DataFrame, columns) -> dict:
+    """Exact median of each column that has a value."""
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
+                                         for c in columns])).alias("x")).select("x.c", "x.v")
+    return {r["c"]: r["m"] for r in exact_quantiles(long, "v", [0.5], ["c"], name="m").collect() if r["m"] is not None}
+
+
 def prepare_kdd(spark: SparkSession, data_dir: str) -> DataFrame:
     """KDD recipe: cleaned and de-duplicated records, one-hot, scaled on train, 70/30 by category."""
     df = kdd_flows(spark, data_dir).fillna({"category": "unknown"})
@@ -94,21 +103,18 @@ def prepare_nsl(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_unsw(spark: SparkSession, data_dir: str, max_null_pct=50.0) -> DataFrame:
     """UNSW recipe: garbage rows out, labelled, sparse columns dropped, imputed, identifiers
     dropped, one-hot on T0 levels, split by time, scaled on T0."""
-    flows = clean_unsw(load_table(spark, data_dir, "unsw_records"))
-    protected = {"attack_cat", "Label", "binary_label", "flow_id", "row_id"}
-    n = flows.count()
-    nulls = flows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in flows.columns]).first().asDict()
+    flows = cached_stage(spark, "unsw_periods", data_dir, lambda: temporal_split(
+        clean_unsw(load_table(spark, data_dir, "unsw_records")), "flow_id").drop("position"))
+    first = flows.where(F.col("split") == "T0")  # later periods must not shape what is fitted
+    protected = {"attack_cat", "Label", "binary_label", "flow_id", "row_id", "split"}
+    n = first.count()
+    nulls = first.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in flows.columns]).first().asDict()
     sparse = [c for c, k in nulls.items() if n and 100.0 * k / n > max_null_pct and c not in protected]
     df = flows.drop(*sparse, *IDENTIFIER_COLUMNS["unsw"], "Label")
-    from flowguard.operators.ranking import exact_quantiles
     num = _numeric(df, ["flow_id", "row_id", "binary_label", "source_part"])
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
-                                         for c in num])).alias("x")).select("x.c", "x.v")
-    med = {r["c"]: r["m"] for r in exact_quantiles(long, "v", [0.5], ["c"], name="m").collect()}
-    df = df.fillna({c: v for c, v in med.items() if v is not None})
-    text = [c for c, t in df.dtypes if t == "string" and c != "attack_cat"]
-    df = df.fillna({c: "unknown" for c in text})
-    split = temporal_split(df, "flow_id").drop("position")
+    df = df.fillna(_medians(df.where(F.col("split") == "T0"), num))
+    text = [c for c, t in df.dtypes if t == "string" and c not in ("attack_cat", "split")]
+    split = df.fillna({c: "unknown" for c in text})
     t0 = split.where(F.col("split") == "T0")
     tr, others = _encode_scale(t0, [split.where(F.col("split") == s) for s in ("T1", "T2")], text, num)
     return reduce(DataFrame.unionByName, [tr, *others])
@@ -130,7 +136,7 @@ def prepare_iot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = filter_iot_profile(clean_unsw(load_table(spark, data_dir, "unsw_records")))
     df = flows.drop(*IDENTIFIER_COLUMNS["unsw"], "Label")
     num = _numeric(df, ["flow_id", "row_id", "binary_label", "source_part"])
-    df = df.fillna({c: 0 for c in num})
+    df = df.fillna(_medians(df, num))
     text = [c for c, t in df.dtypes if t == "string" and c != "attack_cat"]
     df = df.fillna({c: "unknown" for c in text})
     tr, _ = _encode_scale(df, [], text, num)

@@ -10,7 +10,6 @@ from flowguard.operators.splits import temporal_split
 from flowguard.plans.ingest import KDD_CLEAN_CTE, NSL_CLEAN_CTE, TON_CLEAN_CTE, UNSW_CLEAN_CTE, kdd_flows, \
     nsl_flows, ton_flows, unsw_flows
 from flowguard.schema import HARMONIZED_FEATURES
-from flowguard.session import stage_path
 from flowguard.stages import cached_stage
 
 UNSW_OUT = ["flow_id", "split", *HARMONIZED_FEATURES, "binary_label", "attack_cat"]
@@ -47,11 +46,8 @@ def harmonized_unsw(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonize_unsw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole UNSW job: clean, split by time, host features per split, harmonize, scale on T0;
     writes the table partitioned by split and the fitted bounds."""
-    out = stage_path(spark, "harmonized", "unsw")
-    table, bounds = build_harmonized_unsw(spark, data_dir)
-    table.write.mode("overwrite").partitionBy("split").parquet(f"{out}/flows")
-    bounds_frame(spark, bounds).write.mode("overwrite").parquet(f"{out}/bounds")
-    return spark.read.parquet(f"{out}/flows").select(*UNSW_OUT)
+    cached_stage(spark, "unsw_bounds", data_dir, lambda: bounds_frame(spark, build_harmonized_unsw(spark, data_dir)[1]))
+    return harmonized_unsw(spark, data_dir)
 
 
 def harmonized_kdd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +61,8 @@ def harmonized_kdd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_kdd_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the harmonized KDD and NSL table partitioned by dataset and split."""
-    out = stage_path(spark, "harmonized", "kdd")
-    harmonized_kdd(spark, data_dir).write.mode("overwrite").partitionBy("dataset", "split").parquet(out)
-    return spark.read.parquet(out).select(*KDD_OUT)
+    return cached_stage(spark, "kdd_harmonized", data_dir, lambda: harmonized_kdd(spark, data_dir),
+                        partition_by=["dataset", "split"]).select(*KDD_OUT)
 
 
 def harmonized_ton(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +74,7 @@ def harmonized_ton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_ton_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the harmonized IoT table."""
-    out = stage_path(spark, "harmonized", "ton")
-    harmonized_ton(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*TON_OUT)
+    return cached_stage(spark, "ton_harmonized", data_dir, lambda: harmonized_ton(spark, data_dir)).select(*TON_OUT)
 
 
 # --- DuckDB statements of the harmonized tables ---------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowguard.operators.cleaning import clean_kdd, clean_nsl, clean_ton, clean_unsw, quarantine_unsw
 from flowguard.schema import KDD_FEATURES
-from flowguard.session import stage_path
+from flowguard.stages import cached_stage
 from flowguard.sources.tables import load_table
 
 UNSW_FLOW_COLUMNS = ["flow_id", "source_part", "srcip", "dstip", "proto", "service", "state", "dur",
@@ -38,30 +38,24 @@ def ingest_unsw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed, labelled UNSW flows partitioned by source part, plus a quarantine of rows
     whose byte count is not numeric; return the written flows."""
     raw = load_table(spark, data_dir, "unsw_records")
-    out = stage_path(spark, "ingest", "unsw")
-    clean_unsw(raw).write.mode("overwrite").partitionBy("source_part").parquet(f"{out}/flows")
-    quarantine_unsw(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/flows").selectExpr(*UNSW_FLOW_COLUMNS)
+    cached_stage(spark, "ingest_unsw_quarantine", data_dir, lambda: quarantine_unsw(raw))
+    flows = cached_stage(spark, "ingest_unsw", data_dir, lambda: clean_unsw(raw), partition_by=["source_part"])
+    return flows.selectExpr(*UNSW_FLOW_COLUMNS)
 
 
 def ingest_kdd_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write de-duplicated, labelled KDD records with all 41 features and a row-count report."""
     raw = load_table(spark, data_dir, "kdd_records")
-    out = stage_path(spark, "ingest", "kdd")
-    flows = clean_kdd(raw, load_table(spark, data_dir, "attack_names"))
-    flows.write.mode("overwrite").parquet(f"{out}/flows")
-    written = spark.read.parquet(f"{out}/flows")
-    report = spark.createDataFrame([(raw.count(), written.count())], "rows_before bigint, rows_after bigint")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    written = cached_stage(spark, "ingest_kdd", data_dir, lambda: clean_kdd(raw, load_table(spark, data_dir, "attack_names")))
+    cached_stage(spark, "ingest_kdd_report", data_dir,
+                 lambda: spark.createDataFrame([(raw.count(), written.count())], "rows_before bigint, rows_after bigint"))
     return written.select("flow_id", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "count",
                           "srv_count", "label", "category", "binary_label")
 
 
 def ingest_nsl_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labelled NSL records partitioned by split; difficulty is not carried."""
-    out = stage_path(spark, "ingest", "nsl")
-    nsl_flows(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select("flow_id", "split", "protocol_type", "service", "flag", "src_bytes",
+    return cached_stage(spark, "ingest_nsl", data_dir, lambda: nsl_flows(spark, data_dir), partition_by=["split"]).select("flow_id", "split", "protocol_type", "service", "flag", "src_bytes",
                                           "dst_bytes", "label", "category", "binary_label")
 
 
@@ -72,9 +66,7 @@ TON_FLOW_COLUMNS = ["flow_id", "ts", "src_ip", "dst_ip", "src_port", "proto", "s
 
 def ingest_ton_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the filled IoT table (addresses and state kept, free text dropped)."""
-    out = stage_path(spark, "ingest", "ton")
-    ton_flows(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*TON_FLOW_COLUMNS)
+    return cached_stage(spark, "ingest_ton", data_dir, lambda: ton_flows(spark, data_dir)).select(*TON_FLOW_COLUMNS)
 
 
 # --- DuckDB statements of the cleaning rules, shared by the SQL oracles of later jobs -------

@@ -8,7 +8,7 @@ from flowguard.operators import splits as sp
 from flowguard.plans.harmonize import UNSW_SPLIT_CTE, harmonized_unsw, unsw_split_flows
 from flowguard.plans.ingest import KDD_CLEAN_CTE, kdd_flows
 from flowguard.schema import TON_TEST_TYPES, TON_TRAIN_TYPES, group_features
-from flowguard.session import stage_path
+from flowguard.stages import cached_stage
 from flowguard.sources.tables import load_table
 
 
@@ -59,9 +59,8 @@ def downsample_majority(spark: SparkSession, data_dir: str, cap=120_000, seed=42
 def stage_split_tables(spark: SparkSession, data_dir: str, period="T2") -> DataFrame:
     """Write the harmonized UNSW splits as one Parquet stage partitioned by split and read a
     single period back; the partition filter prunes the other folders at planning time."""
-    out = stage_path(spark, "splits", "unsw")
-    harmonized_unsw(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).where(F.col("split") == period).select("flow_id", "split")
+    staged = cached_stage(spark, "unsw_splits", data_dir, lambda: harmonized_unsw(spark, data_dir), partition_by=["split"])
+    return staged.where(F.col("split") == period).select("flow_id", "split")
 
 
 def select_feature_groups(spark: SparkSession, data_dir: str, weights=(0.6, 0.7, 0.2, 0.1, 0.4)) -> DataFrame:

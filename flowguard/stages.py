@@ -27,9 +27,21 @@ def list_children(spark: SparkSession, path: str):
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def data_version(spark: SparkSession, data_dir: str) -> str:
+    """A key of a data folder and what lies in it: names, sizes and times of all its files. Stages
+    and models are stored under it, so they follow their input when a table is replaced."""
+    root, fs = _fs(spark, data_dir.rstrip("/"))
+    found, files = [str(root)], fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def cached_stage(spark: SparkSession, name: str, data_dir: str, build, partition_by=()) -> DataFrame:
-    """Read stage ``name`` for ``data_dir`` if a complete copy exists, else build and write it."""
-    key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Read stage ``name`` of ``data_dir`` if a complete copy for its present files exists, else
+    build and write it."""
+    key = data_version(spark, data_dir)
     path = stage_path(spark, "cache", name, key)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         df = build()

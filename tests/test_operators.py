@@ -14,7 +14,7 @@ from flowguard.operators.cleaning import drop_garbage_rows, filter_iot_profile,
 from flowguard.operators.drift import ks_two_sample
 from flowguard.operators.encoding import apply_minmax, fit_levels, fit_minmax, one_hot_wide
 from flowguard.operators.pareto import pareto_front
-from flowguard.operators.ranking import exact_quantiles, with_positions
+from flowguard.operators.ranking import bucket_count, exact_quantiles, with_positions
 from flowguard.operators.sequences import sliding_windows
 from flowguard.operators.smote import smote
 from flowguard.operators.splits import class_quotas, temporal_split
@@ -72,8 +72,14 @@ def test_positions_and_temporal_split(spark):
 def test_quantiles_and_quotas(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5]], "v double")
     assert abs(exact_quantiles(df, "v", [0.85]).first()["quantile"] - 4.4) < 1e-12
-    q = class_quotas({"a": 10, "b": 3}, 0.3)
-    assert sum(q.values()) == 4 and q == {"a": 3, "b": 1}
+    counts = spark.createDataFrame([("a", 10), ("b", 3)], "_class string, n bigint")
+    assert {r["_class"]: r["_quota"] for r in class_quotas(counts, 0.3).collect()} == {"a": 3, "b": 1}
+    counts = spark.createDataFrame([(None, 5), ("b", 5), ("c", 10**11)], "_class string, n bigint")
+    assert {r["_class"]: r["_quota"] for r in class_quotas(counts, 0.3).collect()} == {None: 1, "b": 2, "c": 30_000_000_000}
+
+
+def test_buckets_follow_the_rows():
+    assert [bucket_count(n) for n in (0, 16_000_000, 16_000_001, 10**12)] == [64, 64, 128, 4096]
 
 
 def test_pr_auc_examples(spark):
@@ -179,3 +185,25 @@ def test_positions_keep_null_groups_and_sort_nulls_last(spark):
     for members in groups.values():
         for pos, (_, _, i) in enumerate(sorted(members)):
             assert got[i] == pos
+
+
+def test_pr_auc_without_attacks_is_zero(spark):
+    none = spark.createDataFrame([("g", 0, 0.9), ("g", 0, 0.2), ("h", 1, 0.8), ("h", 0, 0.1)], "g string, label int, score double")
+    assert {r["g"]: r["pr_auc"] for r in metrics.pr_auc(none, ["g"]).collect()} == {"g": 0.0, "h": 1.0}
+
+
+def test_stages_and_models_follow_their_input(spark, tmp_path):
+    from flowguard.models import trees
+    from flowguard.stages import cached_stage
+
+    def stage(folder):
+        return cached_stage(spark, "test_rows", str(tmp_path / folder), lambda: spark.read.parquet(f"{tmp_path}/{folder}/t.parquet"))
+
+    for folder, n in (("a", 10), ("b", 20)):
+        spark.range(n).write.parquet(f"{tmp_path}/{folder}/t.parquet")
+    first, second = stage("a"), stage("b")
+    spark.range(30).write.mode("overwrite").parquet(f"{tmp_path}/a/t.parquet")
+    assert (stage("a").count(), first.count(), second.count()) == (30, 10, 20)
+    rows = spark.range(200).selectExpr("double(id) as x", "double(id % 7) as y", "int(id % 2) as binary_label")
+    models = [trees.fit(spark, trees.boosted_trees(["x", "y"], trees=2, depth=2, seed=seed), rows, "same rows") for seed in (1, 1, 2)]
+    assert models[0].stages[-1].getSeed() == models[1].stages[-1].getSeed() == 1 and models[2].stages[-1].getSeed() == 2
