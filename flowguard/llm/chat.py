@@ -70,7 +70,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, trained_
     """One row for each ``conv_id`` of ``conversations`` (``conv_id, turn, role, text``): the formatted
     text, its token ids with their offsets in code points, and the loss mask.
 
-    Rows are taken by ``turn``; rows of the same turn by role, then text. Every row is a turn, repeated
+    Rows are taken by ``turn``, those without one last; rows of the same turn by role, then text. Every row is a turn, repeated
     ones too. Null roles and texts count as empty. Rows are sorted on disk if need be, and a task
     holds one conversation at a time."""
     ship_package(conversations.sparkSession)
@@ -106,7 +106,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, trained_
         yield table(rows)
 
     filled = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *(F.coalesce(k, F.lit("")).alias(k) for k in ("role", "text")))
-    return filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(run, OUTPUT)
+    return filled.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text").mapInArrow(run, OUTPUT)
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
