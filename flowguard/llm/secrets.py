@@ -100,7 +100,11 @@ def scan_secrets(docs: DataFrame, ratios: list[float], least: float = 15.0) -> D
     none."""
     text = F.coalesce(F.col("text"), F.lit(""))
     by_kind = [find_spans(text, p, k, lambda v, n=n: F.length(v) >= n, g) for k, (_, p, g, n) in enumerate(KNOWN)]
-    likely = find_spans(text, CANDIDATE, len(KNOWN), lambda v: randomness(v, ratios) >= least)
+
+    def random(word):  # ordinary words in capitals are judged as they are usually written
+        return randomness(F.when(word.rlike("^[A-Z]+$"), F.lower(word)).otherwise(word), ratios) >= least
+
+    likely = find_spans(text, CANDIDATE, len(KNOWN), random)
     found = docs.select("doc_id", F.array_sort(F.concat(*by_kind)).alias("known"), likely.alias("likely"))
     apart = F.filter("likely", lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     return found.select("doc_id", "known", apart.alias("random"))
