@@ -140,7 +140,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact duplicates, one row for each distinct text, all columns unchanged."""
+    """``docs`` without exact duplicates, all columns unchanged. Ids name documents: of several rows
+    with one id, one stays. Rows without an id all stay."""
     return keep_documents(docs, find_copies(docs).filter("kept").select("doc_id"))
 
 
