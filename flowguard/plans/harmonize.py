@@ -43,10 +43,16 @@ def harmonized_unsw(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: build_harmonized_unsw(spark, data_dir)[0], partition_by=["split"]).select(*UNSW_OUT)
 
 
+def unsw_bounds(spark: SparkSession, data_dir: str) -> dict:
+    """The T0 bounds (minimum, maximum) that scale each harmonized UNSW feature."""
+    written = cached_stage(spark, "unsw_bounds", data_dir, lambda: bounds_frame(spark, build_harmonized_unsw(spark, data_dir)[1]))
+    return {r["feature"]: (r["min"], r["max"]) for r in written.collect()}
+
+
 def harmonize_unsw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole UNSW job: clean, split by time, host features per split, harmonize, scale on T0;
     writes the table partitioned by split and the fitted bounds."""
-    cached_stage(spark, "unsw_bounds", data_dir, lambda: bounds_frame(spark, build_harmonized_unsw(spark, data_dir)[1]))
+    unsw_bounds(spark, data_dir)
     return harmonized_unsw(spark, data_dir)
 
 

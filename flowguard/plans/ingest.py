@@ -1,12 +1,15 @@
 """Ingestion jobs: typed, cleaned and labelled flow tables of the four families, written as
 stages under the session's stage folder (a rerun overwrites its own output)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.operators.cleaning import clean_kdd, clean_nsl, clean_ton, clean_unsw, quarantine_unsw
 from flowguard.schema import KDD_FEATURES
 from flowguard.stages import cached_stage
+from flowguard.sources.raw import MALFORMED, number_records, read_lines
 from flowguard.sources.tables import load_table
 
 UNSW_FLOW_COLUMNS = ["flow_id", "source_part", "srcip", "dstip", "proto", "service", "state", "dur",
@@ -69,6 +72,29 @@ def ingest_ton_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cached_stage(spark, "ingest_ton", data_dir, lambda: ton_flows(spark, data_dir)).select(*TON_FLOW_COLUMNS)
 
 
+#: Columns of the combined view of CSV logs, by family: protocol, service, duration and label.
+CSV_VIEW = {"unsw": ("proto", "service", "dur", "attack_cat"), "ton": ("proto", "service", "duration", "type"),
+            "kdd": ("protocol_type", "service", "duration", "label"), "nsl": ("protocol_type", "service", "duration", "label")}
+
+
+def ingest_flow_csv(spark: SparkSession, folder: str, logs: dict) -> DataFrame:
+    """Read CSV logs below ``folder``: for each family in ``logs`` its files by source name, in order.
+
+    Writes one typed table per family with all its columns (stages ``csv_<family>``) and one with the
+    records whose number of fields is wrong (``csv_<family>_malformed``). Returns what all families
+    share. Records are numbered in file and line order; malformed ones keep their number."""
+    views = []
+    for family, files in logs.items():
+        lines = cached_stage(spark, f"csv_{family}_lines", folder, lambda: read_lines(spark, family, {k: f"{folder}/{f}" for k, f in files.items()}))
+        records = number_records(family, lines)
+        cached_stage(spark, f"csv_{family}_malformed", folder, lambda: records.where(F.col(MALFORMED).isNotNull()).select("flow_id", "source_file", MALFORMED))
+        typed = cached_stage(spark, f"csv_{family}", folder, lambda: records.where(F.col(MALFORMED).isNull()).drop(MALFORMED))
+        protocol, service, duration, label = CSV_VIEW[family]
+        views.append(typed.select(F.lit(family).alias("dataset"), "flow_id", "source_file", F.col(protocol).alias("protocol"), F.col(service).alias("service"),
+                                  F.col(duration).cast("double").alias("duration"), F.col(label).alias("label")))
+    return reduce(DataFrame.unionAll, views)
+
+
 # --- DuckDB statements of the cleaning rules, shared by the SQL oracles of later jobs -------
 
 WS = r"'^\s+|\s+$', '', 'g'"

@@ -1,79 +1,60 @@
-"""Readers for raw flow logs as the public datasets ship them: CSV with a declared schema.
+"""Flow logs as the public datasets ship them: CSV files in a fixed column order.
 
-KDD'99 files carry a header that is replaced by the 42 declared names; NSL-KDD and UNSW-NB15
-files have no header; ToN-IoT files have one. Declared schemas avoid a type-inference pass over
-the data and keep types stable across files."""
+All files are read with the declared columns of their family. Quoted values may hold commas, quotes
+and line breaks, so a file can't be cut: each is read by one task, and large logs should come as
+several files, whose names give their order."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from flowguard.schema import KDD_FEATURES, KDD_STRING_FEATURES, UNSW_COLUMNS
-
-_RATE_COLUMNS = set(KDD_FEATURES[24:31] + KDD_FEATURES[33:])
-
-
-def kdd_schema(with_difficulty: bool = False) -> T.StructType:
-    fields = []
-    for name in KDD_FEATURES:
-        if name in KDD_STRING_FEATURES:
-            t = T.StringType()
-        elif name in _RATE_COLUMNS:
-            t = T.DoubleType()
-        else:
-            t = T.LongType()
-        fields.append(T.StructField(name, t))
-    fields.append(T.StructField("label", T.StringType()))
-    if with_difficulty:
-        fields.append(T.StructField("difficulty", T.LongType()))
-    return T.StructType(fields)
-
-
-def unsw_schema() -> T.StructType:
-    types = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType()}
-    return T.StructType([T.StructField(n, types[t]) for n, t in UNSW_COLUMNS])
-
-
-def _with_row_id(df: DataFrame) -> DataFrame:
-    """Attach a row id that follows file order: file position, then position within the file."""
-    return df.withColumn("row_id", F.monotonically_increasing_id())
-
-
-def read_kdd(spark: SparkSession, path: str, limit=None) -> DataFrame:
-    """KDD'99 CSV whose header line is replaced positionally by the 42 declared names."""
-    df = spark.read.schema(kdd_schema()).option("header", True).option("enforceSchema", True).csv(path)
-    df = _with_row_id(df)
-    return df.limit(limit) if limit is not None else df
-
-
-def read_nsl(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """Headerless 43-column NSL-KDD train and test files, tagged by source_file."""
-    s = kdd_schema(with_difficulty=True)
-    train = spark.read.schema(s).csv(train_path).withColumn("source_file", F.lit("train"))
-    test = spark.read.schema(s).csv(test_path).withColumn("source_file", F.lit("test"))
-    return _with_row_id(train.unionByName(test))
-
-
-def read_unsw(spark: SparkSession, paths, columns=None) -> DataFrame:
-    """Headerless 49-column UNSW-NB15 parts in list order, tagged with their 1-based part number.
-
-    All parts are read in one scan; ``source_part`` comes from the file name's position in the
-    list, so the union keeps part order without one job per file."""
-    paths = list(paths)
-    df = spark.read.schema(unsw_schema()).csv(paths).withColumn("_file", F.col("_metadata.file_path"))
-    part = F.lit(None).cast("int")
-    for i, p in enumerate(paths):
-        part = F.when(F.col("_file").endswith(p.split("/")[-1]), F.lit(i + 1)).otherwise(part)
-    df = df.withColumn("source_part", part).drop("_file")
-    df = _with_row_id(df)
-    if columns is not None:
-        df = df.select("row_id", "source_part", *columns)
-    return df
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def read_ton(spark: SparkSession, path: str, columns=None, schema: T.StructType = None) -> DataFrame:
-    """ToN-IoT CSV with a header; a declared schema is used when given, else types are inferred."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = _with_row_id(reader.csv(path))
-    return df.select("row_id", *columns) if columns is not None else df
+from flowguard.schema import KDD_FEATURES, KDD_STRING_FEATURES, TON_COLUMNS, UNSW_COLUMNS
+
+_RATES = set(KDD_FEATURES[24:31] + KDD_FEATURES[33:])
+_KDD = [(c, "string" if c in KDD_STRING_FEATURES else "double" if c in _RATES else "bigint") for c in KDD_FEATURES] + [("label", "string")]
+_TON_TYPES = {"ts": "timestamp", "duration": "double", "label": "int"} | dict.fromkeys(
+    ["src_port", "dst_port", "src_bytes", "dst_bytes", "missed_bytes", "src_pkts", "src_ip_bytes", "dst_pkts", "dst_ip_bytes",
+     "dns_qclass", "dns_qtype", "dns_rcode", "http_status_code"], "bigint")
+
+#: The column that holds a whole record whose number of fields is wrong.
+MALFORMED = "malformed_record"
+
+
+class Layout(NamedTuple):
+    """Columns (name, type) in file order, and whether the first line of a file is a header. Names in
+    a header are ignored; the position counts."""
+    columns: list
+    header: bool
+
+
+LAYOUTS = {
+    "unsw": Layout(UNSW_COLUMNS, False),
+    "nsl": Layout(_KDD + [("difficulty", "bigint")], False),
+    "kdd": Layout(_KDD, True),
+    "ton": Layout([(c, _TON_TYPES.get(c, "string")) for c in TON_COLUMNS], True),
+}
+
+
+def read_lines(spark: SparkSession, family: str, files: dict, line_end: str = "\n") -> DataFrame:
+    """The records of a family's ``files`` (source name to file or folder, in order) as text, with
+    their place: ``_source`` and ``_file`` in order, and ``_line``, which rises within a file. The
+    ``line_end`` is given, since a guess would take it from a line break inside the first value."""
+    layout = LAYOUTS[family]
+    schema = ", ".join(f"`{c}` string" for c in [*(c for c, _ in layout.columns), MALFORMED])
+    reader = (spark.read.schema(schema).option("header", layout.header).option("multiLine", True).option("lineSep", line_end).option("escape", '"')
+              .option("columnNameOfCorruptRecord", MALFORMED))
+    return reduce(DataFrame.unionAll, [
+        reader.csv(path).select("*", F.lit(k).alias("_source"), F.lit(name).alias("source_file"), F.col("_metadata.file_path").alias("_file"),
+                                F.monotonically_increasing_id().alias("_line")) for k, (name, path) in enumerate(files.items())])
+
+
+def number_records(family: str, lines: DataFrame) -> DataFrame:
+    """Typed records with ``flow_id``, their number from 0 through all files and lines. ``lines`` are
+    those of :func:`read_lines`, written and read back. Empty fields become null."""
+    files = lines.groupBy("_source", "_file").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_source", "_file")  # one row per file
+    files = files.withColumn("_before", F.sum("_n").over(before) - F.col("_n")).drop("_n")
+    typed = [F.nullif(F.col(c), F.lit("")).try_cast(t).alias(c) for c, t in LAYOUTS[family].columns]
+    return lines.join(files, ["_source", "_file"]).select((F.col("_before") + F.col("_line") - F.col("_first")).alias("flow_id"), "source_file", *typed, MALFORMED)
