@@ -5,8 +5,10 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from flowguard.models.iforest import fit_isolation_forest
 from flowguard.plans import incidents, ingest, live, unify
 from flowguard.sources.raw import LAYOUTS
 from oracle import assert_same, duck
@@ -63,3 +65,14 @@ def test_host_days_follow_late_flows_and_restarts(spark, tiny_dir):
     con = duck(tiny_dir)
     con.execute(f"CREATE OR REPLACE VIEW ton_records AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     assert_same(found, con, live.STREAM_HOST_BEHAVIOUR_SQL)
+
+
+@pytest.mark.parametrize("rows,trees", [(40, 5), (900, 7), (3000, 3)])
+def test_forest_isolates_outliers_and_fills_every_tree(spark, rows, trees):
+    x = np.random.default_rng(1).normal(size=(rows, 2))
+    x[0] = 30
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"]).reset_index(names="id"))
+    forest = fit_isolation_forest(df, ["a", "b"], "id", trees=trees, sample_size=rows if rows < 3000 else 1500)
+    assert len(forest.trees) == trees
+    scores = {r.id: r.score for r in forest.transform(df).collect()}
+    assert scores[0] >= np.quantile(list(scores.values()), 0.97)
