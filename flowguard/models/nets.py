@@ -67,12 +67,23 @@ class AutoEncoder:
         return ((_mlp_forward(self.params, x, self.acts)[-1] - x) ** 2).mean(axis=1)
 
 
+def row_noise(keys, seed: int, size: int) -> np.ndarray:
+    """``size`` standard normal draws for each row, which depend on its key and the seed alone."""
+    state = np.asarray(keys).astype(np.int64).view(np.uint64)[:, None] * np.uint64(2 * size) + np.arange(2 * size, dtype=np.uint64)
+    state = (state ^ np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    for shift in (30, 27, 31):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
+    u = ((state >> np.uint64(11)) + np.uint64(1)) / 2.0**53
+    return np.sqrt(-2 * np.log(u[:, :size])) * np.cos(2 * np.pi * u[:, size:])
+
+
 class VariationalAutoEncoder:
     """F-32-(mean, log variance of ``latent``)-32-F; loss is summed squared error plus KL;
     the score is the reconstruction MSE of the mean code (no KL term)."""
 
     def __init__(self, n_features, seed=42, hidden=32, latent=8):
         rng = np.random.default_rng(seed)
+        self.noise_size = latent
         self.enc = _init([n_features, hidden], rng)
         self.mu = _init([hidden, latent], rng)
         self.lv = _init([hidden, latent], rng)
@@ -83,13 +94,12 @@ class VariationalAutoEncoder:
         p = self.params
         return p[0:2], p[2:4], p[4:6], p[6:10]
 
-    def loss_grad(self, x, rng):
+    def loss_grad(self, x, rng, eps):
         enc, mu_p, lv_p, dec = self._split()
         he = _mlp_forward(enc, x, ["relu"])
         h = he[-1]
         mu = h @ mu_p[0] + mu_p[1]
         lv = h @ lv_p[0] + lv_p[1]
-        eps = rng.normal(size=mu.shape)
         z = mu + np.exp(0.5 * lv) * eps
         hd = _mlp_forward(dec, z, ["relu", "linear"])
         diff = hd[-1] - x
@@ -211,7 +221,7 @@ class SequenceCNN:
 
 
 def _adam_epoch(model, moments, x, rng, rate, batch, y=None):
-    """One pass over ``x``. ``moments`` (first and second moments, steps so far) carry over from the
+    """One pass over ``x``; ``y`` is what else the loss takes for each row. ``moments`` (first and second moments, steps so far) carry over from the
     last epoch; returns them as they are after this one."""
     m, v, step = [list(k) for k in moments[:2]] + [moments[2]]
     order = rng.permutation(len(x))
@@ -271,6 +281,8 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
             pdf = pd.concat(rows, ignore_index=True).sort_values(key, ignore_index=True)
             x = pdf[feats].to_numpy(dtype=float)
             y = pdf[label].to_numpy() if label else None
+            if hasattr(m, "noise_size"):
+                y = row_noise(pdf[key], seed * 100_003 + epoch, m.noise_size)
             first = int(pdf[key].iloc[0]) if len(pdf) else 0
             rng = np.random.default_rng([seed, epoch, first & 0x7FFFFFFF])
             after = _adam_epoch(m, before, x, rng, rate, batch, y)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowguard.models.iforest import fit_isolation_forest
+from flowguard.models.nets import row_noise
 from flowguard.plans import incidents, ingest, live, unify
 from flowguard.sources.raw import LAYOUTS
 from oracle import assert_same, duck
@@ -76,3 +77,11 @@ def test_forest_isolates_outliers_and_fills_every_tree(spark, rows, trees):
     assert len(forest.trees) == trees
     scores = {r.id: r.score for r in forest.transform(df).collect()}
     assert scores[0] >= np.quantile(list(scores.values()), 0.97)
+
+
+def test_noise_belongs_to_a_row():
+    keys = np.arange(20_000)
+    noise = row_noise(keys, 7, 8)
+    assert np.array_equal(noise[::-1], row_noise(keys[::-1], 7, 8)) and not np.allclose(noise, row_noise(keys, 8, 8))
+    assert abs(noise.mean()) < 0.01 and abs(noise.std() - 1) < 0.01 and np.abs(np.corrcoef(noise.T) - np.eye(8)).max() < 0.04
+    assert abs(np.corrcoef(noise[1:, 0], noise[:-1, 0])[0, 1]) < 0.04
