@@ -8,10 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from flowguard.models import trees
 from flowguard.models.iforest import fit_isolation_forest
 from flowguard.models.nets import row_noise
-from flowguard.plans import incidents, ingest, live, unify
+from flowguard.plans import harmonize, incidents, ingest, live, unify
+from flowguard.schema import HARMONIZED_FEATURES
 from flowguard.sources.raw import LAYOUTS
+from flowguard.sources.tables import load_table
+from flowguard.streaming import detect
 from oracle import assert_same, duck
 
 
@@ -85,3 +89,16 @@ def test_noise_belongs_to_a_row():
     assert np.array_equal(noise[::-1], row_noise(keys[::-1], 7, 8)) and not np.allclose(noise, row_noise(keys, 8, 8))
     assert abs(noise.mean()) < 0.01 and abs(noise.std() - 1) < 0.01 and np.abs(np.corrcoef(noise.T) - np.eye(8)).max() < 0.04
     assert abs(np.corrcoef(noise[1:, 0], noise[:-1, 0])[0, 1]) < 0.04
+
+
+def test_live_detection_equals_scoring_at_once(spark, tiny_dir):
+    folder, _ = feed(tiny_dir, "unsw_records", 3)
+    harmonized, bounds = harmonize.harmonize_unsw_flows(spark, tiny_dir), harmonize.unsw_bounds(spark, tiny_dir)
+    model = trees.boosted_trees(HARMONIZED_FEATURES[:12], trees=3, depth=2).fit(harmonized)
+    root = tempfile.mkdtemp(prefix="detection-")
+    for _ in range(2):  # the second start finds nothing new
+        detect.start_detection(live.flow_stream(spark, folder, "unsw_records", 1), model, bounds, 0.3, root, f"{root}/checkpoint").awaitTermination()
+    expected = detect.score_flows(load_table(spark, tiny_dir, "unsw_records"), model, bounds, 0.3)
+    found = sorted(map(tuple, detect.read_scores(spark, root).collect()))
+    assert found == sorted(map(tuple, expected.collect())) and len(found) == harmonized.count()
+    assert sorted(map(tuple, detect.read_scores(spark, root, "alerts").collect())) == [r for r in found if r[2]]
