@@ -25,11 +25,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mixing.mix_documents(docs)
+    """Repeat and order documents by schedule; ``mix_position`` keeps the order for packing."""
+    return mixing.mix_documents(docs, position="mix_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, packing.tokenizer_path(None, "word_bpe_49k.json"))
+    return packing.pack_documents(docs, packing.tokenizer_path(None, "word_bpe_49k.json"), position="mix_position")
 
 
 STAGES = [

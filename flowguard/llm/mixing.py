@@ -75,14 +75,16 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0,
         "doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")
 
 
-def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0, position: str | None = None) -> DataFrame:
     """``docs`` in training order: each document once for every time that the run reads it, sorted
-    by position over all partitions. The columns of ``docs`` stay as they are. Rows that repeat an
-    id are all read at the positions of one of them."""
+    by position over all partitions. The columns of ``docs`` stay as they are; ``position`` names one
+    to add, with the time of the reading. Rows that repeat an id are all read at the positions of
+    one of them."""
     plan = plan_mix(docs, share, most, seed).groupBy("doc_id").agg(F.min("positions").alias("positions"))
     plan = plan.select(F.col("doc_id").alias("_mix_doc_id"), F.explode("positions").alias("_mix_position"))
     mixed = docs.join(plan, docs["doc_id"] == F.col("_mix_doc_id"))
-    return mixed.repartitionByRange("_mix_position", "_mix_doc_id").sortWithinPartitions("_mix_position", "_mix_doc_id").drop("_mix_doc_id", "_mix_position")
+    mixed = mixed.repartitionByRange("_mix_position", "_mix_doc_id").sortWithinPartitions("_mix_position", "_mix_doc_id").drop("_mix_doc_id")
+    return mixed.withColumnRenamed("_mix_position", position) if position else mixed.drop("_mix_position")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.llm.common import documents
+from flowguard.llm.common import documents, write_scratch
 from flowguard.session import ship_package
 
 #: Tokens of a sequence.
 CAPACITY = 2048
 #: Pieces that are packed together; what they leave open is at most a few sequences.
 GROUP = 40_000
+#: The same for pieces in training order, and the least number of groups that a run is divided into:
+#: the two readings of a document lie a quarter of the run apart or more, so no group has both.
+ORDERED_GROUP = 4000
+LEAST_GROUPS = 8
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
 class _WordIds(dict):
@@ -43,10 +48,11 @@ def _word_ids(tokenizer_json: str) -> _WordIds:
     return _WordIds(tokenizer_json)
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, position: str | None = None) -> DataFrame:
     """The pieces of every text: its token ids and an end mark (id 0), cut after ``capacity`` tokens.
 
-    The tokenizer must drop white space. Null and empty texts consist of the end mark alone."""
+    The tokenizer must drop white space. Null and empty texts consist of the end mark alone. Pieces
+    have the ``position`` of their document, null unless a column is named."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
@@ -54,15 +60,17 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
         ids_of = _word_ids(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "position"))):
                 ids = b"".join(map(ids_of.__getitem__, (text or "").encode("utf-8", "surrogatepass").split())) + bytes(4)
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), place))
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], [*PIECE_COLUMNS, "position"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECE_SCHEMA)
+    place = (F.col(position) if position else F.lit(None)).cast("double").alias("position")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", place).mapInArrow(run, PIECE_SCHEMA + ", position double")
 
 
 class _Bins:
@@ -166,16 +174,31 @@ def pack(sizes: list[int], capacity: int = CAPACITY, partners: int = 48, patienc
     return [b for b in state.bins if b]
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, ordered: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (place in the sequence, without gaps) to every piece.
 
-    Pieces are dealt out evenly by a hash and packed in groups of GROUP; a retried task packs the
+    Pieces are dealt out evenly by a hash and packed in groups of GROUP. If ``ordered``, groups are
+    smaller and consist of pieces with consecutive ``position``; ``sequence_id`` rises with the mean
+    place of a sequence's pieces in the group, and from group to group. A retried task packs the
     same groups in the same order."""
     ship_package(pieces.sparkSession)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    group, spare = GROUP, 0
+    if ordered:
+        pieces = write_scratch(pieces, "pieces")
+        total = pieces.count()
+        group = min(ORDERED_GROUP, max(-(-total // LEAST_GROUPS), 1))
+        spare = group // 2  # tasks differ a little in size: a short rest joins the last group
+        tasks = min(-(-total // group), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        keys = ["position", F.xxhash64("doc_id", "piece"), *PIECE_COLUMNS]
+        dealt = pieces.repartitionByRange(max(tasks, 1), *keys).sortWithinPartitions(*keys)
+    else:
+        key = F.xxhash64("doc_id", "piece")
+        dealt = pieces.select(*PIECE_COLUMNS).repartition(key).sortWithinPartitions(key, *PIECE_COLUMNS)
 
     def packed(table: pa.Table, sequence: int):
         bins = pack(table["length"].to_pylist(), capacity)
+        if ordered:
+            bins = sorted(map(sorted, bins), key=lambda b: (sum(b) / len(b), b))
         order = np.array([i for b in bins for i in b], np.int64)
         size = table["length"].to_numpy()[order]
         first = np.cumsum([0] + [len(b) for b in bins[:-1]])
@@ -190,22 +213,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         for batch in batches:
             waiting.append(batch)
             rows += len(batch)
-            if rows >= GROUP:
-                used, out = packed(pa.Table.from_batches(waiting), sequence)
+            while rows >= group + spare:
+                table = pa.Table.from_batches(waiting)
+                used, out = packed(table.slice(0, group), sequence)
                 yield from out
-                waiting, rows, sequence = [], 0, sequence + used
+                waiting, rows, sequence = table.slice(group).to_batches(), rows - group, sequence + used
         if rows:
             yield from packed(pa.Table.from_batches(waiting), sequence)[1]
 
-    key = F.xxhash64("doc_id", "piece")
-    return (pieces.select(*names).repartition(key).sortWithinPartitions(key, *names)
-            .mapInArrow(run, PIECE_SCHEMA + ", sequence_id long, offset long"))
+    return dealt.select(*PIECE_COLUMNS).mapInArrow(run, PIECE_SCHEMA + ", sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, position: str | None = None) -> DataFrame:
     """Pack all ``docs`` (``doc_id``, ``text``) into sequences of ``capacity`` tokens: one row per
-    piece. Only texts that are longer than a sequence are cut. Repeated rows are packed each time."""
-    return pack_pieces(cut_documents(docs, tokenizer_file, capacity), capacity)
+    piece. Only texts that are longer than a sequence are cut. Repeated rows are packed each time.
+    If a column is named as ``position``, the sequences follow its order."""
+    return pack_pieces(cut_documents(docs, tokenizer_file, capacity, position), capacity, position is not None)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

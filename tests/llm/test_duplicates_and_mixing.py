@@ -139,6 +139,24 @@ def test_pieces_fill_sequences_without_gaps(docs, texts):
         assert [lengths[i][k] for k in range(len(lengths[i]))] == [(s, min(256, n - s)) for s in range(0, n, 256)]
 
 
+def test_sequences_follow_the_mix(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, "word " * (20 + i % 50), "abc"[i % 3], 1, "k") for i in range(3000)], SCHEMA)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    due = {}
+    for r in mixed.select("doc_id", "mix_position").collect():
+        due.setdefault(r.doc_id, []).append(r.mix_position)
+    rows = sorted(corpus_pipeline.pack_sequences(spark, mixed, "").collect(), key=lambda r: (r.sequence_id, r.offset))
+    assert len(rows) == sum(map(len, due.values()))
+    places = {}
+    for k, r in enumerate(rows):
+        places.setdefault(r.doc_id, []).append(k / len(rows))
+    twice = [i for i in due if len(due[i]) == 2]
+    assert twice and all(places[i][1] - places[i][0] > 0.1 for i in twice)
+    pairs = np.array([pair for i in due for pair in zip(sorted(due[i]), places[i])])
+    assert np.corrcoef(pairs.T)[0, 1] > 0.95
+
+
 def test_exchanges_empty_bins_that_best_fit_leaves():
     sizes = [44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 5, 5, 4, 3, 2, 1] * 4  # fills 8 bins of 100 exactly
     packed = packing.pack(sizes, 100)
