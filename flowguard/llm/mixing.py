@@ -79,11 +79,15 @@ def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int
     """``docs`` in training order: each document once for every time that the run reads it, sorted
     by position over all partitions. The columns of ``docs`` stay as they are; ``position`` names one
     to add, with the time of the reading. Rows that repeat an id are all read at the positions of
-    one of them."""
-    plan = plan_mix(docs, share, most, seed).groupBy("doc_id").agg(F.min("positions").alias("positions"))
-    plan = plan.select(F.col("doc_id").alias("_mix_doc_id"), F.explode("positions").alias("_mix_position"))
-    mixed = docs.join(plan, docs["doc_id"] == F.col("_mix_doc_id"))
-    mixed = mixed.repartitionByRange("_mix_position", "_mix_doc_id").sortWithinPartitions("_mix_position", "_mix_doc_id").drop("_mix_doc_id")
+    one of them. Rows without an id are told apart by their text."""
+    without_id = F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"]))
+    # For rows with an id the second part is null and doesn't change the hash that orders them.
+    named = docs.select(F.struct(docs["doc_id"].alias("id"), without_id.alias("text")).alias("doc_id"), "source", "text")
+    plan = plan_mix(named, share, most, seed).groupBy("doc_id").agg(F.min("positions").alias("positions"))
+    plan = plan.select(F.col("doc_id.id").alias("_mix_doc_id"), F.col("doc_id.text").alias("_mix_text"), F.explode("positions").alias("_mix_position"))
+    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_mix_doc_id")) & without_id.eqNullSafe(F.col("_mix_text")))
+    order = ["_mix_position", "_mix_doc_id", "_mix_text"]
+    mixed = mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_mix_doc_id", "_mix_text")
     return mixed.withColumnRenamed("_mix_position", position) if position else mixed.drop("_mix_position")
 
 

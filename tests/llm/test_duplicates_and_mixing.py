@@ -123,6 +123,12 @@ def test_mixed_documents_are_repeated_in_order(docs):
     assert mixed.columns == docs.columns and {i: ids.count(i) for i in taken} == taken
 
 
+def test_documents_without_id_are_mixed(spark):
+    docs = spark.createDataFrame([(None if i % 2 else i, f"text number {i}", "a", 1, "k") for i in range(40)], SCHEMA)
+    read = [r.text for r in mixing.mix_documents(docs).collect()]
+    assert len(read) == 60 and set(read) == {f"text number {i}" for i in range(40)}
+
+
 def test_pieces_fill_sequences_without_gaps(docs, texts):
     from tokenizers import Tokenizer
     file = packing.tokenizer_path(None, "word_bpe_49k.json")
