@@ -11,8 +11,12 @@ from flowguard.llm.common import documents, write_scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters, or torn between languages."""
-    found = langid.predict_language(spark, langid.train_language_model(docs))(docs["text"])
+    """Drop documents whose language can't be told: those without letters, or torn between languages.
+    If no document names its language, there is nothing to learn from and all with letters stay."""
+    model = langid.train_language_model(docs)
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
+    found = langid.predict_language(spark, model)(docs["text"])
     return docs.filter((found["lang"] != langid.UNDETERMINED) & (found["score"] >= 0.5))
 
 

@@ -129,6 +129,12 @@ def test_documents_without_id_are_mixed(spark):
     assert len(read) == 60 and set(read) == {f"text number {i}" for i in range(40)}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_pieces_fill_sequences_without_gaps(docs, texts):
     from tokenizers import Tokenizer
     file = packing.tokenizer_path(None, "word_bpe_49k.json")
