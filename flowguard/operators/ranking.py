@@ -26,13 +26,19 @@ def bucket_count(rows: int) -> int:
 def _bucketize(df: DataFrame, key: str, n_buckets: int | None, out: str, nulls_last: bool = False) -> DataFrame:
     """Add ``out``: the index of ``key``'s quantile bucket (non-decreasing in key; nulls in the
     first bucket, or in the last with ``nulls_last``). Without ``n_buckets`` their number follows
-    the rows; one that is given must be a power of two up to MOST."""
-    probs = [i / MOST for i in range(1, MOST)]
+    the rows."""
     keyed = df.withColumn("_bkey", F.coalesce(F.col(key).cast("double"),
                                               F.lit(float("inf") if nulls_last else float("-inf"))))
-    found = keyed.agg(F.percentile_approx("_bkey", probs, 20000).alias("b"), F.count(F.lit(1)).alias("n")).first()
-    step = MOST // (n_buckets or bucket_count(found["n"]))
-    bounds = (found["b"] or [])[step - 1::step]
+
+    def bounds_of(n):
+        probs = [i / n for i in range(1, n)]
+        return keyed.agg(F.percentile_approx("_bkey", probs, 5 * n).alias("b"), F.count(F.lit(1)).alias("n")).first()
+
+    found = bounds_of(n_buckets or FEWEST)
+    wanted = n_buckets or bucket_count(found["n"])
+    if wanted > (n_buckets or FEWEST):  # a large table: cut it again, finer
+        found = bounds_of(wanted)
+    bounds = found["b"] or []
     finite = sorted({b for b in bounds if b is not None and abs(b) != float("inf") and b == b})
     splits = [float("-inf")] + finite + [float("inf")]
     if len(splits) < 3:
