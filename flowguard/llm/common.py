@@ -39,3 +39,14 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     known = docs.filter(docs["doc_id"].isNotNull())
     known = known.join(ids, F.col("_kept_doc_id") == known["doc_id"], "left_semi").dropDuplicates(["doc_id"])
     return known.unionAll(docs.filter(docs["doc_id"].isNull()))
+
+
+def whole_vectors(vectors: DataFrame, scale: int, offset: int = 0) -> DataFrame:
+    """``vec_id`` and ``x``: entries of ``embedding`` times ``scale``, rounded down, plus ``offset``. Rows
+    whose vector is null or has null or non-finite entries are left out; shorter vectors are filled up
+    with zeros."""
+    sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    rows = vectors.filter(F.coalesce(sound, F.lit(False)))
+    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    filled = F.slice(F.concat("embedding", F.array_repeat(F.lit(0.0), width)), 1, max(width, 1))
+    return rows.select("vec_id", F.transform(filled, lambda v: F.floor(v.cast("double") * scale) + offset).alias("x"))

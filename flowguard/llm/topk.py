@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowguard.llm.common import write_scratch
+from flowguard.llm.common import whole_vectors, write_scratch
 from flowguard.session import ship_package
 from flowguard.sources.tables import load_table
 
@@ -20,12 +20,6 @@ BLOCK = 8
 GROUP, SMALL_GROUP, SMALL_TABLE_TASKS = 131_072, 2_048, 16
 
 
-def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """Rows with an id whose vector has no null and no non-finite entry."""
-    sound = F.forall(column, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.filter(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
-
-
 class VerticalGroup:
     """Candidates by columns: strongest dimensions first, in blocks, with the mass behind each block."""
 
@@ -120,6 +114,6 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> D
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every one whose id is divisible by 50, on
     components rounded down to 1/256."""
-    rows = usable(load_table(spark, data_dir, "embeddings"))
-    rows = write_scratch(rows.select("vec_id", F.transform("embedding", lambda v: F.floor(v.cast("double") * 256)).alias("x")), "whole-vectors")
+    rows = whole_vectors(load_table(spark, data_dir, "embeddings"), 256).filter("vec_id is not null")
+    rows = write_scratch(rows, "whole-vectors")
     return largest_products(rows.filter("vec_id % 50 = 0"), rows)

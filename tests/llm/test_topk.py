@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flowguard.llm import topk
+from flowguard.llm.common import whole_vectors
 
 
 def by_hand(queries, rows, k):
@@ -30,9 +31,8 @@ def test_equals_all_products(spark, monkeypatch):
 def test_few_or_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 2.0]), (1, [1.0, None]), (2, None), (3, [nan, 1.0]), (4, [inf, 1.0]), (None, [1.0, 1.0]), (50, [0.5, 1.0])]
-    rows = topk.usable(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    assert sorted(r["vec_id"] for r in rows.collect()) == [0, 50]
-    whole = rows.select("vec_id", F.transform("embedding", lambda v: F.floor(v * 2)).alias("x"))
+    whole = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 2).filter("vec_id is not null")
+    assert sorted(r["vec_id"] for r in whole.collect()) == [0, 50]
     assert sorted(tuple(r) for r in topk.largest_products(whole, whole).collect()) == [(0, 1, 50, 10), (50, 1, 0, 10)]
     assert topk.largest_products(whole, whole.limit(0)).collect() == []
     assert topk.largest_products(whole.limit(0), whole).collect() == []
