@@ -1,32 +1,42 @@
-"""Supervised detectors on MLlib: boosted trees with two presets and a perceptron.
+"""Supervised detectors: boosted trees with two presets, and MLlib's perceptron.
 
-Features are assembled into a vector only at the MLlib boundary; scores are the attack
-probability read back as a double column."""
+Scores are the attack probability as a double column; features are assembled into a vector only for
+MLlib."""
 
 import hashlib
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowguard.models.boosting import BoostedModel, BoostSpec, fit_boosted
+from flowguard.models.scoring import score_column
 from flowguard.session import stage_path, stage_root
 from flowguard.stages import path_exists
 
-# Boosted-tree presets: 'xgb' (rate 0.3, depth 6) and 'lgb' (rate 0.1, shallow depth-5 trees).
-PRESETS = {"xgb": {"trees": 200, "depth": 6, "rate": 0.3}, "lgb": {"trees": 200, "depth": 5, "rate": 0.1}}
+#: Boosted-tree presets: 'xgb' grows by level, 'lgb' by best leaf with a lower rate.
+PRESETS = {"xgb": {"trees": 200, "depth": 6, "rate": 0.3},
+           "lgb": {"trees": 200, "depth": 8, "rate": 0.1, "leaves": 31, "l2": 0.0, "least_rows": 20, "least_weight": 1e-3}}
 
 
-def boosted_trees(features, label="binary_label", trees=200, depth=6, rate=0.3, seed=42) -> Pipeline:
-    """Gradient-boosted trees (first order, depth-wise), checkpointing every 10 iterations.
-    Node ids are not cached: at depth 10 or less, recomputing a row's node is cheaper than
-    writing and checkpointing a node-id table every iteration (measured 1.6x faster)."""
-    gbt = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=rate,
-                        seed=seed, checkpointInterval=10, cacheNodeIds=False)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features",
-                                            handleInvalid="keep"), gbt])
+def boosted_trees(features, preset="xgb", **settings) -> BoostSpec:
+    """Settings of a preset, some of them replaced."""
+    return BoostSpec(tuple(features), **{**PRESETS[preset], **settings})
+
+
+def fit_saved(train: DataFrame, specs: list[BoostSpec], cache_key: str, label="binary_label") -> list[BoostedModel]:
+    """A model for each of ``specs``: those that an earlier fit saved in the stage folder, the others
+    grown together. ``cache_key`` names the training rows."""
+    spark = train.sparkSession
+    paths = [stage_path(spark, "models", hashlib.md5(f"{cache_key}|{label}|{s}".encode()).hexdigest()[:16]) for s in specs]
+    missing = [i for i, path in enumerate(paths) if not path_exists(spark, f"{path}/_SUCCESS")]
+    if missing:
+        for i, model in zip(missing, fit_boosted(train, label, [specs[i] for i in missing])):
+            model.save(spark, paths[i])
+    return [BoostedModel.load(spark, path) for path in paths]
 
 
 def perceptron(features, label="binary_label", hidden=(64, 32), max_iter=100, seed=42) -> Pipeline:
@@ -41,8 +51,8 @@ def fit(spark: SparkSession, pipeline: Pipeline, train: DataFrame, cache_key: st
     """Fit, or load the model that an earlier fit saved in the stage folder. ``cache_key`` names the
     training rows; all parameters of the pipeline, its seed included, are part of the key as well."""
     stage_root(spark)
-    # every boosting level is one pass over the rows: a training table with fewer partitions
-    # than cores (a small stage read back) is spread over all cores first
+    # every iteration is one pass over the rows: a training table with fewer partitions than cores
+    # (a small stage read back) is spread over all cores first
     cores = spark.sparkContext.defaultParallelism
     if train.rdd.getNumPartitions() < cores:
         train = train.repartition(cores)
@@ -59,8 +69,10 @@ def fit(spark: SparkSession, pipeline: Pipeline, train: DataFrame, cache_key: st
     return model
 
 
-def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5, name="score") -> DataFrame:
+def score(model: BoostedModel | PipelineModel, df: DataFrame, threshold: float = 0.5, name="score") -> DataFrame:
     """Attack probability as ``score`` and ``prediction`` = score >= threshold."""
+    if isinstance(model, BoostedModel):
+        return df.withColumn(name, score_column(df.sparkSession, model)).withColumn("prediction", (F.col(name) >= F.lit(threshold)).cast("int"))
     out = model.transform(df)
     out = out.withColumn(name, vector_to_array("probability")[1])
     out = out.drop("_features", "rawPrediction", "probability", "prediction")

@@ -16,10 +16,7 @@ OUT = ["flow_id", "split", "score", "prediction", "binary_label"]
 
 
 def boosted_model(spark, data_dir, train: DataFrame, features, preset="xgb", tag="", **override):
-    cfg = {**trees.PRESETS[preset], **override}
-    key = f"gbt|{data_version(spark, data_dir)}|{tag}|{','.join(features)}|{sorted(cfg.items())}"
-    return trees.fit(spark, trees.boosted_trees(features, trees=cfg["trees"], depth=cfg["depth"], rate=cfg["rate"]),
-                     train, key)
+    return trees.fit_saved(train, [trees.boosted_trees(features, preset, **override)], f"{data_version(spark, data_dir)}|{tag}")[0]
 
 
 def detect_boosted_trees(spark: SparkSession, data_dir: str, preset="xgb") -> DataFrame:

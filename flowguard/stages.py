@@ -50,3 +50,9 @@ def cached_stage(spark: SparkSession, name: str, data_dir: str, build, partition
             w = w.partitionBy(*partition_by)
         w.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling job wrote itself, under a name of its own."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

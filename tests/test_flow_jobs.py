@@ -94,7 +94,7 @@ def test_noise_belongs_to_a_row():
 def test_live_detection_equals_scoring_at_once(spark, tiny_dir):
     folder, _ = feed(tiny_dir, "unsw_records", 3)
     harmonized, bounds = harmonize.harmonize_unsw_flows(spark, tiny_dir), harmonize.unsw_bounds(spark, tiny_dir)
-    model = trees.boosted_trees(HARMONIZED_FEATURES[:12], trees=3, depth=2).fit(harmonized)
+    model = trees.fit_saved(harmonized, [trees.boosted_trees(HARMONIZED_FEATURES[:12], trees=3, depth=2)], "live detection")[0]
     root = tempfile.mkdtemp(prefix="detection-")
     for _ in range(2):  # the second start finds nothing new
         detect.start_detection(live.flow_stream(spark, folder, "unsw_records", 1), model, bounds, 0.3, root, f"{root}/checkpoint").awaitTermination()

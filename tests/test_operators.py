@@ -205,5 +205,5 @@ def test_stages_and_models_follow_their_input(spark, tmp_path):
     spark.range(30).write.mode("overwrite").parquet(f"{tmp_path}/a/t.parquet")
     assert (stage("a").count(), first.count(), second.count()) == (30, 10, 20)
     rows = spark.range(200).selectExpr("double(id) as x", "double(id % 7) as y", "int(id % 2) as binary_label")
-    models = [trees.fit(spark, trees.boosted_trees(["x", "y"], trees=2, depth=2, seed=seed), rows, "same rows") for seed in (1, 1, 2)]
-    assert models[0].stages[-1].getSeed() == models[1].stages[-1].getSeed() == 1 and models[2].stages[-1].getSeed() == 2
+    models = [trees.fit_saved(rows, [trees.boosted_trees(["x", "y"], trees=n, depth=2)], "same rows")[0] for n in (2, 2, 3)]
+    assert [len(m.trees) for m in models] == [2, 2, 3] and models[0].nodes.equals(models[1].nodes)
