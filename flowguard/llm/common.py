@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.session import stage_path
@@ -32,13 +32,14 @@ def fold(doc_id, folds: int):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``kept``, one row per id; rows
-    with a null id always stay. The columns of ``docs`` stay as they are, whatever their names."""
-    ids = kept.toDF("_kept_doc_id").distinct()
-    known = docs.filter(docs["doc_id"].isNotNull())
-    known = known.join(ids, F.col("_kept_doc_id") == known["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return known.unionAll(docs.filter(docs["doc_id"].isNull()))
+def keep_documents(docs: DataFrame, kept: DataFrame, mark: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``mark`` are the two columns of ``kept``, one row for each
+    pair; rows with a null id always stay. ``mark`` tells texts apart that share an id. The columns of
+    ``docs`` stay as they are, whatever their names."""
+    wanted = kept.toDF("_kept_id", "_kept_mark").distinct()
+    known = docs.filter(docs["doc_id"].isNotNull()).withColumn("_mark", mark)
+    known = known.join(wanted, (F.col("_kept_id") == known["doc_id"]) & (F.col("_kept_mark") == F.col("_mark")), "left_semi")
+    return known.dropDuplicates(["doc_id", "_mark"]).drop("_mark").unionAll(docs.filter(docs["doc_id"].isNull()))
 
 
 def whole_vectors(vectors: DataFrame, scale: int, offset: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ history, the others form groups of their own."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.llm.common import WHITE_SPACE, documents, keep_documents, write_scratch
@@ -93,10 +93,14 @@ def _look_up(new: pa.Table, index: pa.Table) -> pa.Table:
     return pa.Table.from_pydict({"digest": pa.array([w.tobytes() for w in words], pa.binary()), "keep_id": pa.array(ids, pa.int64()), "group_size": pa.array(copies, pa.int64())})
 
 
+def text_digest(text: Column) -> Column:
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+
+
 def digest_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, length and SHA-256 of each text without its white space. Null counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", F.length(text).cast("long").alias("chars"), F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"))
+    return docs.select("doc_id", F.length(text).cast("long").alias("chars"), F.unhex(text_digest(text)).alias("digest"))
 
 
 def _groups(digests: DataFrame) -> DataFrame:
@@ -140,9 +144,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact duplicates, all columns unchanged. Ids name documents: of several rows
-    with one id, one stays. Rows without an id all stay."""
-    return keep_documents(docs, find_copies(docs).filter("kept").select("doc_id"))
+    """``docs`` without exact duplicates, all columns unchanged. Rows that share an id stay if their texts
+    differ. Rows without an id all stay."""
+    return keep_documents(docs, find_copies(docs).filter("kept").select("doc_id", "text_sha256"), text_digest(docs["text"]))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each source has a weight that changes over the run. Its integral up to a time is
 source's words used by then; inverting it gives the time at which a running total of words is due,
 and documents sorted by that time follow every source's schedule at once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowguard.llm.common import WORD, documents, write_scratch
@@ -42,15 +42,17 @@ def source_targets(sizes: DataFrame, share: float, most: float, weights=WEIGHTS,
     return ranked.withColumn("common", common).select("source", "source_size", "start", F.least(limit, F.col("common") * F.col("weight")).alias("target"))
 
 
-def plan_mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0, weights=WEIGHTS, start=START) -> DataFrame:
+def plan_mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0, weights=WEIGHTS, start=START, mark: Column | None = None) -> DataFrame:
     """How often and when the run reads each document: one row per row of ``docs``.
 
     Columns: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words to take from its
     source), ``taken`` (words taken from this document, repeats counted) and ``positions`` (times in
     [0, 1], one for each reading). A source is read in a random order that depends on ``seed`` and
     the ids alone, from the start again when its target exceeds its size. Documents without words
-    are never read. Null sources form one source, null texts have no words."""
-    sizes = write_scratch(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    are never read. Null sources form one source, null texts have no words. With ``mark``, a column of
+    that name tells rows apart that share an id."""
+    marks = [] if mark is None else ["mark"]
+    sizes = write_scratch(docs.select("doc_id", "source", *[mark.alias(m) for m in marks], F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     draw = F.xxhash64(F.lit(seed), "doc_id")
     rows = sizes.withColumn("draw", draw).withColumn("bucket", F.shiftright("draw", 52))
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
@@ -59,7 +61,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0,
     targets = source_targets(sizes, share, most, weights, start)
     offsets = buckets.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
         F.col("b.source").alias("_source"), F.col("bucket").alias("_bucket"), "before", "source_size", "start", "target")
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size", *marks).rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("running", F.sum("size").over(inside) - F.col("size")).join(
         offsets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
     # Reading k covers the words from k * source_size on. It takes place if its middle lies within the target.
@@ -72,20 +74,20 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0,
         return 2 * u / (s + F.sqrt(s * s + 4 * (1 - s) * u))
 
     return placed.withColumn("positions", F.transform(used, due)).select(
-        "doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")
+        "doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions", *marks)
 
 
 def mix_documents(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0, position: str | None = None) -> DataFrame:
     """``docs`` in training order: each document once for every time that the run reads it, sorted
     by position over all partitions. The columns of ``docs`` stay as they are; ``position`` names one
-    to add, with the time of the reading. Rows that repeat an id are all read at the positions of
-    one of them. Rows without an id are told apart by their text."""
-    without_id = F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"]))
+    to add, with the time of the reading. Rows that share an id, or have none, are told apart by their
+    text and source; rows that agree in all three are all read at the positions of one of them."""
+    own = F.xxhash64(docs["text"], docs["source"])
     # For rows with an id the second part is null and doesn't change the hash that orders them.
-    named = docs.select(F.struct(docs["doc_id"].alias("id"), without_id.alias("text")).alias("doc_id"), "source", "text")
-    plan = plan_mix(named, share, most, seed).groupBy("doc_id").agg(F.min("positions").alias("positions"))
-    plan = plan.select(F.col("doc_id.id").alias("_mix_doc_id"), F.col("doc_id.text").alias("_mix_text"), F.explode("positions").alias("_mix_position"))
-    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_mix_doc_id")) & without_id.eqNullSafe(F.col("_mix_text")))
+    named = docs.select(F.struct(docs["doc_id"].alias("id"), F.when(docs["doc_id"].isNull(), own).alias("text")).alias("doc_id"), "source", "text", own.alias("own"))
+    plan = plan_mix(named, share, most, seed, mark=F.col("own")).groupBy(F.col("doc_id.id").alias("_mix_doc_id"), F.col("mark").alias("_mix_text"))
+    plan = plan.agg(F.max("positions").alias("positions")).select("_mix_doc_id", "_mix_text", F.explode("positions").alias("_mix_position"))
+    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_mix_doc_id")) & (own == F.col("_mix_text")))
     order = ["_mix_position", "_mix_doc_id", "_mix_text"]
     mixed = mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_mix_doc_id", "_mix_text")
     return mixed.withColumnRenamed("_mix_position", position) if position else mixed.drop("_mix_position")

@@ -18,10 +18,10 @@ from flowguard.llm.common import documents
 from flowguard.session import ship_package
 from flowguard.sources.tables import load_table
 
-#: Labelled texts of each class that the model is fitted on at most, chosen by a hash of their id;
-#: of these, lines beyond the first 60 don't take part in the fit. Every line is labelled later.
+#: Labelled texts of each class that the model is fitted on at most, chosen by a hash of their id.
 TRAINING_TEXTS = 1000
-TRAINING_LINES = 60
+#: Lines of one training sequence. Longer texts are fitted on as several sequences.
+SEQUENCE_LINES = 60
 SYMBOLS, MARKS, CAPITALS = b"#*$%&|<>", punctuation.encode(), ascii_uppercase.encode()
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -60,19 +60,34 @@ def _log_sum(a, axis):
     return np.squeeze(top, axis) + np.log(np.exp(a - top).sum(axis=axis))
 
 
+def joined_parts(sequences: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each sequence of the rarer label, half of it next to half of one of the other label; which
+    comes first changes from pair to pair."""
+    good, bad = ([s for s in sequences if s[1][0] == k] for k in (1, 0))
+    order = np.random.default_rng(0).permutation(max(len(good), len(bad)))
+    longer, shorter = (good, bad) if len(good) > len(bad) else (bad, good)
+    pairs = [(longer[i], s) if k % 2 else (s, longer[i]) for k, (i, s) in enumerate(zip(order, shorter))]
+    return [tuple(np.concatenate([part[: len(part) // 2 + 1] for part in parts]) for parts in zip(*pair)) for pair in pairs]
+
+
 def fit_lines(texts: list[str], content: list[int], rounds: int = 100, rate: float = 0.1, penalty: float = 1e-3) -> LineModel:
     """Fit the field by gradient steps on its log likelihood. All lines of a good text count as
-    content and all lines of a bad one as boilerplate."""
-    cut = [(line_traits(t)[0][:TRAINING_LINES], y) for t, y in zip(texts, content)]
-    cut = sorted(((x, y) for x, y in cut if len(x)), key=lambda c: -len(c[0]))
+    content and all lines of a bad one as boilerplate. Sequences that join a part of a good and a part of
+    a bad text teach how labels change within a text."""
+    cut = [(x[i:i + SEQUENCE_LINES], y) for x, y in ((line_traits(t)[0], y) for t, y in zip(texts, content)) for i in range(0, len(x), SEQUENCE_LINES)]
+    cut = [(x, np.full(len(x), y)) for x, y in cut]
+    cut = sorted(cut + joined_parts(cut), key=lambda c: -len(c[0]))
     if not cut:
         return LineModel(np.zeros(8), np.zeros((2, 2)))
     lengths = np.array([len(x) for x, _ in cut])
     x = np.zeros((len(cut), lengths[0], 8))
     for k, (rows, _) in enumerate(cut):
         x[k, :len(rows)] = rows
-    y = np.array([c[1] for c in cut])
+    y = np.zeros(x.shape[:2], int)
+    for k, (_, labels) in enumerate(cut):
+        y[k, :len(labels)] = labels
     live = np.arange(lengths[0]) < lengths[:, None]
+    changes = np.bincount((2 * y[:, :-1] + y[:, 1:])[live[:, 1:]], minlength=4)  # how often each label follows each
     active = live.sum(axis=0)  # sequences are sorted, so the first ones are still running
     theta, moment, scale, total = np.zeros(12), np.zeros(12), np.zeros(12), lengths.sum()
     for t in range(1, rounds + 1):
@@ -89,11 +104,10 @@ def fit_lines(texts: list[str], content: list[int], rounds: int = 100, rate: flo
         whole = _log_sum(forward[np.arange(len(cut)), lengths - 1], 1)
         one = np.where(live, np.exp(forward[..., 1] + backward[..., 1] - whole[:, None]), 0)
         slope = np.zeros(12)
-        slope[:8] = np.einsum("si,sif->f", np.where(live, y[:, None] - one, 0), x)
+        slope[:8] = np.einsum("si,sif->f", np.where(live, y - one, 0), x)
         pair = np.exp(forward[:, :-1, :, None] + steps + (score + backward)[:, 1:, None, :] - whole[:, None, None, None])
         slope[8:] = -np.where(live[:, 1:, None, None], pair, 0).sum(axis=(0, 1)).ravel()
-        slope[8] += (lengths - 1)[y == 0].sum()
-        slope[11] += (lengths - 1)[y == 1].sum()
+        slope[8:] += changes
         slope = slope / total - penalty * theta
         moment, scale = 0.9 * moment + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         theta += rate * moment / (1 - 0.9**t) / (np.sqrt(scale / (1 - 0.99**t)) + 1e-8)

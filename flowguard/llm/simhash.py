@@ -136,8 +136,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
-    return keep_documents(docs, near_duplicates(docs, shingle, max_bits).filter("doc_id = component_id").select("doc_id"))
+    """``docs`` with one document of each component, the one with the smallest id. Rows that share an id
+    are told apart by their text; rows without an id all stay."""
+    mark = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.filter(docs["doc_id"].isNotNull()).select(docs["doc_id"].alias("id"), mark.alias("doc_id"), docs["text"].alias("text"))
+    found = near_duplicates(rows, shingle, max_bits).select("doc_id", "component_id").distinct()
+    first = rows.select("id", "doc_id").join(found, "doc_id").groupBy("component_id").agg(F.min(F.struct("id", "doc_id")).alias("first"))
+    return keep_documents(docs, first.select("first.id", "first.doc_id"), mark)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

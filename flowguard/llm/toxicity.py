@@ -22,8 +22,8 @@ from flowguard.sources.tables import load_table
 
 #: Labelled texts of each class that the model is fitted on at most, chosen by a hash of their id.
 TRAINING_TEXTS = 4000
-#: Words of an ordinary text that the dictionaries of ordinary text are trained on at most.
-TRAINING_WORDS = 400
+#: Words of one sample for the dictionaries of ordinary text. Longer texts give several samples.
+SAMPLE_WORDS = 400
 REPEATS = 12
 LEVEL = 7
 #: Words whose difference a worker remembers.
@@ -112,7 +112,7 @@ def fit_toxicity(toxic: list[str], ordinary: list[str], toxic_share: float) -> T
     least = max(4, len(toxic) // 300)
     telling = [b" " + w for w, last in sorted(before.items()) if len(last) >= least for _ in range(min(len(last), 50))]
     telling = b"".join(telling[i] for i in np.random.default_rng(0).permutation(len(telling)))
-    joined = [b" ".join(w[:TRAINING_WORDS]) for w in ordinary_words]
+    joined = [b" ".join(w[i:i + SAMPLE_WORDS]) for w in ordinary_words for i in range(0, len(w), SAMPLE_WORDS)]
     common = _dictionary(joined[::2], 16384)
     content = (_dictionary([telling[i:i + 256] for i in range(0, len(telling), 256)], 4096) + common, _dictionary(joined[1::2], 4096) + common)
     check = toxic[::3], ordinary[::3]

@@ -50,6 +50,16 @@ def test_exact_copies_match_grouping(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_texts_that_share_an_id_stay(spark):
+    rows = [(1, "alpha beta gamma", "a"), (1, "delta epsilon zeta", "a"), (1, "", "a"), (2, "alpha beta  gamma", "a"), (3, "eta theta iota", "b"), (3, "eta theta iota", "b"), (3, "eta", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    different = ["", "alpha beta gamma", "delta epsilon zeta", "eta", "eta theta iota"]
+    for job in (exact.drop_copies, simhash.drop_near_duplicates):
+        assert sorted(" ".join(r.text.split()) for r in job(docs).collect()) == different
+    mixed = mixing.mix_documents(docs, share=2.0)  # every text with words is read twice
+    assert {r.text for r in mixed.collect()} == {text for _, text, _ in rows if text}
+
+
 def test_minimal_hash_has_one_slot_per_digest():
     rng = np.random.default_rng(1)
     words, strangers = rng.integers(0, 2**64, (5000, 4), np.uint64), rng.integers(0, 2**64, (2000, 4), np.uint64)
