@@ -91,6 +91,24 @@ def test_noise_belongs_to_a_row():
     assert abs(np.corrcoef(noise[1:, 0], noise[:-1, 0])[0, 1]) < 0.04
 
 
+def test_a_later_file_is_scored_by_the_same_detector(spark, tiny_dir, tmp_path, monkeypatch):
+    flows = pd.read_parquet(os.path.join(tiny_dir, "unsw_records.parquet"), dtype_backend="pyarrow").sort_values("row_id")
+    cut, folder, fits = len(flows) * 9 // 10, str(tmp_path), []
+
+    def small_model(spark, data_dir, h):
+        fits.append(1)
+        return trees.fit_saved(h, [trees.boosted_trees(HARMONIZED_FEATURES[:12], trees=2, depth=2)], data_dir)[0]
+
+    monkeypatch.setattr(live, "carried_model", small_model)
+    flows[:cut].to_parquet(f"{folder}/unsw_records.parquet", index=False)
+    first = {r["flow_id"]: r["score"] for r in live.detect_flow_stream(spark, folder).collect()}
+    flows[cut:].to_parquet(f"{folder}/unsw_records_2.parquet", index=False)
+    rows = live.detect_flow_stream(spark, folder).collect()
+    second = {r["flow_id"]: r["score"] for r in rows}
+    assert len(fits) == 1 and first and first.items() < second.items() and len(rows) == len(second)
+    assert set(second) - set(first) <= set(flows["row_id"][cut:])
+
+
 def test_live_detection_equals_scoring_at_once(spark, tiny_dir):
     folder, _ = feed(tiny_dir, "unsw_records", 3)
     harmonized, bounds = harmonize.harmonize_unsw_flows(spark, tiny_dir), harmonize.unsw_bounds(spark, tiny_dir)
