@@ -15,6 +15,12 @@ from flowguard.stages import data_version
 OUT = ["flow_id", "split", "score", "prediction", "binary_label"]
 
 
+def boosted_presets(spark, data_dir, train: DataFrame, features, tag="") -> dict:
+    """A model of each preset, both grown together."""
+    specs = [trees.boosted_trees(features, p) for p in trees.PRESETS]
+    return dict(zip(trees.PRESETS, trees.fit_saved(train, specs, f"{data_version(spark, data_dir)}|{tag}")))
+
+
 def boosted_model(spark, data_dir, train: DataFrame, features, preset="xgb", tag="", **override):
     return trees.fit_saved(train, [trees.boosted_trees(features, preset, **override)], f"{data_version(spark, data_dir)}|{tag}")[0]
 
