@@ -1,14 +1,16 @@
 """Small dense networks trained by parameter averaging (Zinkevich et al. 2010).
 
 Each epoch broadcasts the weights; every partition runs mini-batch Adam over its rows in
-``mapInPandas`` and returns its weights and row count; the driver averages them by row count.
-Only weights cross the driver. Three one-class detectors are built on it: an autoencoder, a
-variational autoencoder (reconstruction score only) and Deep SVDD."""
+``mapInPandas`` and returns its weights and row count. Executors average them by row count, a few
+partitions at a time, so the driver gets one set of weights per epoch. Three one-class detectors are
+built on it: an autoencoder, a variational autoencoder (reconstruction score only) and Deep SVDD; and
+two classifiers, a perceptron and a convolutional network over windows of flows."""
 
 import pickle
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,6 +146,38 @@ class DeepSVDD:
         return ((self.embed(x) - self.center) ** 2).sum(axis=1)
 
 
+class Perceptron:
+    """Classifier with ReLU hidden layers and two softmax outputs, trained by cross-entropy. The score is
+    the softmax probability of the attack class; missing features count as 0."""
+
+    def __init__(self, features, hidden=(64, 32), seed=42):
+        self.features = tuple(features)
+        self.acts = ["relu"] * len(hidden) + ["linear"]
+        self.params = _init([len(self.features), *hidden, 2], np.random.default_rng(seed))
+
+    def _probabilities(self, x):
+        hs = _mlp_forward(self.params, x, self.acts)
+        e = np.exp(hs[-1] - hs[-1].max(axis=1, keepdims=True))
+        return e / e.sum(axis=1, keepdims=True), hs
+
+    def losses(self, x, y):
+        """The cross-entropy of each row."""
+        return -np.log(np.clip(self._probabilities(x)[0][np.arange(len(x)), y], 1e-12, None))
+
+    def loss_grad(self, x, rng, y):
+        p, hs = self._probabilities(x)
+        g = p.copy()
+        g[np.arange(len(x)), y] -= 1.0
+        return float(-np.log(np.clip(p[np.arange(len(x)), y], 1e-12, None)).mean()), _mlp_backward(self.params, hs, self.acts, g / len(x))[0]
+
+    def score(self, x, keys=None):
+        return self._probabilities(x)[0][:, 1]
+
+    def scores(self, x):
+        """The scores of columns: ``x`` holds one row per feature."""
+        return self.score(np.nan_to_num(x.T))
+
+
 def _conv_cols(x, k):
     """(batch, time, channels) to (batch, time, k * channels): the zero-padded time neighbourhood
     of every step, so a same-length convolution is one matrix product."""
@@ -240,16 +274,44 @@ def _adam_epoch(model, moments, x, rng, rate, batch, y=None):
     return m, v, step
 
 
+RESULT = "part bigint, n bigint, held bigint, loss double, weights binary"
+#: Sets of weights that one task averages.
+FAN_IN = 32
+
+
+def _average(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row for several: means of weights and moments by row count, sums of counts and losses."""
+    pdf = pdf.sort_values("part")
+    counts, total = pdf["n"].to_numpy(), max(pdf["n"].sum(), 1)
+    sets = [pickle.loads(w) for w in pdf["weights"]]
+    means = [[None if k[0] is None else sum(n * w for n, w in zip(counts, k)) / total for k in zip(*[s[i] for s in sets])] for i in range(3)]
+    return pd.DataFrame({"part": [pdf["part"].iloc[0]], "n": [pdf["n"].sum()], "held": [pdf["held"].sum()], "loss": [pdf["loss"].sum()],
+                         "weights": [pickle.dumps((*means, max(s[3] for s in sets)))]})
+
+
+def _collect_average(results: DataFrame, parts: int):
+    """The average of all tasks' results, or None without any."""
+    while parts > 1:
+        parts = -(-parts // FAN_IN)
+        results = results.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part").applyInPandas(_average, RESULT)
+    return results.first()
+
+
 def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=256, seed=42, key="flow_id",
-                   part_rows=20_000, label=None):
+                   part_rows=20_000, label=None, patience=None, held_out=0.1, least_gain=1e-4):
     """Parameter-averaged training; returns the model with averaged weights. Every ``part_rows`` rows
     are trained on by themselves in an epoch, whatever the cluster, so a seed gives the same model. With ``label`` the
-    model is supervised and its loss also takes the batch's labels."""
+    model is supervised and its loss also takes the batch's labels.
+
+    With ``patience`` a share ``held_out`` of the rows (by a hash of ``key``) is not trained on. Training stops
+    once their mean loss hasn't fallen by ``least_gain`` for ``patience`` epochs, and the model gets the weights
+    of the lowest loss. Without held-out rows, as in tiny tables, all epochs run."""
     spark = df.sparkSession
     ship_package(spark)
     feats = list(features)
     extra = [F.col(label).cast("int").alias(label)] if label else []
-    data = df.select(key, *extra, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats])
+    held = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1000)) < int(1000 * held_out) if patience else F.lit(False)
+    data = df.select(key, *extra, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in feats], held.alias("_held"))
     parts = max(1, round(data.count() / part_rows))
     data = data.repartition(parts, key).cache()
     if getattr(model, "center", "absent") is None:
@@ -262,15 +324,14 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
                 e = m.embed(pdf[feats].to_numpy(dtype=float))
                 yield pd.DataFrame({"n": [len(e)], "s": [pickle.dumps(e.sum(axis=0))]})
 
-        parts = data.mapInPandas(centre, "n bigint, s binary").collect()
-        total = sum(r["n"] for r in parts)
-        model.center = sum(pickle.loads(r["s"]) for r in parts) / max(total, 1)
-    def mean(stacks, total):
-        return [None if p is None else sum(n * w[i] for n, w in stacks) / total for i, p in enumerate(model.params)]
+        sums = data.mapInPandas(centre, "n bigint, s binary").collect()
+        total = sum(r["n"] for r in sums)
+        model.center = sum(pickle.loads(r["s"]) for r in sums) / max(total, 1)
 
     zeros = [None if p is None else np.zeros_like(p) for p in model.params]
     moments = (zeros, zeros, 0)
-    for epoch in range(epochs):
+    best, best_loss, waited = None, np.inf, 0
+    for epoch in range(epochs + 1 if patience else epochs):  # a pass also measures the weights of the one before
         current = spark.sparkContext.broadcast((model, moments))
 
         def run(batches, epoch=epoch):
@@ -279,6 +340,9 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
             if not rows:
                 return
             pdf = pd.concat(rows, ignore_index=True).sort_values(key, ignore_index=True)
+            kept = pdf[pdf["_held"]]
+            loss = float(m.losses(kept[feats].to_numpy(dtype=float), kept[label].to_numpy()).sum()) if len(kept) else 0.0
+            pdf = pdf[~pdf["_held"]]
             x = pdf[feats].to_numpy(dtype=float)
             y = pdf[label].to_numpy() if label else None
             if hasattr(m, "noise_size"):
@@ -286,17 +350,26 @@ def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=2
             first = int(pdf[key].iloc[0]) if len(pdf) else 0
             rng = np.random.default_rng([seed, epoch, first & 0x7FFFFFFF])
             after = _adam_epoch(m, before, x, rng, rate, batch, y)
-            yield pd.DataFrame({"n": [len(x)], "w": [pickle.dumps((m.params, *after))]})
+            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "n": [len(x)], "held": [len(kept)], "loss": [loss],
+                                "weights": [pickle.dumps((m.params, *after))]})
 
-        parts = data.mapInPandas(run, "n bigint, w binary").collect()
+        result = _collect_average(data.mapInPandas(run, RESULT), parts)
         current.unpersist()
-        total = sum(r["n"] for r in parts)
-        if total == 0:
+        if result is None or result["n"] == 0:
+            break
+        if result["held"]:
+            loss = result["loss"] / result["held"]
+            waited = 0 if loss < best_loss - least_gain else waited + 1
+            if loss < best_loss:
+                best, best_loss = model.params, loss
+            if waited >= patience or epoch == epochs:
+                break
+        elif epoch == epochs:
             break
-        stacks = [(r["n"], pickle.loads(r["w"])) for r in parts]
-        first, second = (mean([(n, w[k]) for n, w in stacks], total) for k in (1, 2))
-        moments = (first, second, max(w[3] for _, w in stacks))
-        model.params = mean([(n, w[0]) for n, w in stacks], total)
+        params, first, second, steps = pickle.loads(result["weights"])
+        model.params, moments = params, (first, second, steps)
+    if best is not None:
+        model.params = best
     data.unpersist()
     return model
 

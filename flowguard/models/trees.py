@@ -1,20 +1,17 @@
-"""Supervised detectors: boosted trees with two presets, and MLlib's perceptron.
+"""Supervised detectors: boosted trees with two presets, and a perceptron.
 
-Scores are the attack probability as a double column; features are assembled into a vector only for
-MLlib."""
+Scores are the attack probability as a double column. Fitted models are saved in the stage folder."""
 
 import hashlib
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.models.boosting import BoostedModel, BoostSpec, fit_boosted
+from flowguard.models.nets import Perceptron, train_averaged
 from flowguard.models.scoring import score_column
-from flowguard.session import stage_path, stage_root
+from flowguard.session import stage_path
 from flowguard.stages import path_exists
 
 #: Boosted-tree presets: 'xgb' grows by level, 'lgb' by best leaf with a lower rate.
@@ -39,41 +36,21 @@ def fit_saved(train: DataFrame, specs: list[BoostSpec], cache_key: str, label="b
     return [BoostedModel.load(spark, path) for path in paths]
 
 
-def perceptron(features, label="binary_label", hidden=(64, 32), max_iter=100, seed=42) -> Pipeline:
-    """A perceptron with sigmoid hidden layers and a softmax output, stopped by tolerance."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="_features", labelCol=label,
-                                         layers=[len(features), *hidden, 2], maxIter=max_iter, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features",
-                                            handleInvalid="keep"), mlp])
-
-
-def fit(spark: SparkSession, pipeline: Pipeline, train: DataFrame, cache_key: str = None) -> PipelineModel:
-    """Fit, or load the model that an earlier fit saved in the stage folder. ``cache_key`` names the
-    training rows; all parameters of the pipeline, its seed included, are part of the key as well."""
-    stage_root(spark)
-    # every iteration is one pass over the rows: a training table with fewer partitions than cores
-    # (a small stage read back) is spread over all cores first
-    cores = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    if cache_key is None:
-        return pipeline.fit(train)
-    settings = sorted(f"{type(s).__name__}.{p.name}={v}" for s in pipeline.getStages() for p, v in s.extractParamMap().items()
-                      if p.name not in ("outputCol", "predictionCol"))
-    path = stage_path(spark, "models", hashlib.md5("|".join([cache_key, *settings]).encode()).hexdigest()[:16])
-    if path_exists(spark, f"{path}/complete"):
-        return PipelineModel.load(f"{path}/model")
-    model = pipeline.fit(train)
-    model.write().overwrite().save(f"{path}/model")
-    spark.range(0).write.mode("overwrite").parquet(f"{path}/complete")  # written last: a half-saved model is fitted anew
+def fit_perceptron(train: DataFrame, features, cache_key: str, key="flow_id", label="binary_label", epochs=100, patience=10) -> Perceptron:
+    """A 64-32 perceptron, or the one that an earlier fit saved in the stage folder. It stops early, by its
+    loss on a tenth of the training rows. ``cache_key`` names the training rows, ``key`` their ids."""
+    spark = train.sparkSession
+    model = Perceptron(features)
+    path = stage_path(spark, "models", hashlib.md5(f"{cache_key}|{label}|perceptron|{model.features}|{epochs}|{patience}".encode()).hexdigest()[:16])
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        train_averaged(model, train, model.features, epochs=epochs, batch=200, key=key, label=label, patience=patience)
+        layers = [(i, list(p.shape), p.ravel().tolist()) for i, p in enumerate(model.params)]
+        spark.createDataFrame(layers, "layer int, shape array<int>, weights array<double>").coalesce(1).write.mode("overwrite").parquet(path)
+    layers = spark.read.parquet(path).orderBy("layer").collect()
+    model.params = [np.array(r["weights"]).reshape(r["shape"]) for r in layers]
     return model
 
 
-def score(model: BoostedModel | PipelineModel, df: DataFrame, threshold: float = 0.5, name="score") -> DataFrame:
+def score(model: BoostedModel | Perceptron, df: DataFrame, threshold: float = 0.5, name="score") -> DataFrame:
     """Attack probability as ``score`` and ``prediction`` = score >= threshold."""
-    if isinstance(model, BoostedModel):
-        return df.withColumn(name, score_column(df.sparkSession, model)).withColumn("prediction", (F.col(name) >= F.lit(threshold)).cast("int"))
-    out = model.transform(df)
-    out = out.withColumn(name, vector_to_array("probability")[1])
-    out = out.drop("_features", "rawPrediction", "probability", "prediction")
-    return out.withColumn("prediction", (F.col(name) >= F.lit(threshold)).cast("int"))
+    return df.withColumn(name, score_column(df.sparkSession, model)).withColumn("prediction", (F.col(name) >= F.lit(threshold)).cast("int"))

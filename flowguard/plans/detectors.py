@@ -33,10 +33,9 @@ def detect_boosted_trees(spark: SparkSession, data_dir: str, preset="xgb") -> Da
 
 
 def detect_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 64-32 perceptron fitted on harmonized NSL train rows; probability for every test row."""
+    """A 64-32 perceptron fitted on harmonized NSL train rows with early stopping; probability for every test row."""
     nsl = harmonized_kdd(spark, data_dir).where(F.col("dataset") == "nsl")
-    key = f"mlp|{data_version(spark, data_dir)}|nsl"
-    model = trees.fit(spark, trees.perceptron(HARMONIZED_FEATURES), nsl.where(F.col("split") == "train"), key)
+    model = trees.fit_perceptron(nsl.where(F.col("split") == "train"), HARMONIZED_FEATURES, f"{data_version(spark, data_dir)}|nsl")
     return trees.score(model, nsl.where(F.col("split") == "test")).select(*OUT)
 
 
