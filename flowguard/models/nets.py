@@ -294,7 +294,8 @@ def _collect_average(results: DataFrame, parts: int):
     while parts > 1:
         parts = -(-parts // FAN_IN)
         results = results.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part").applyInPandas(_average, RESULT)
-    return results.first()
+    found = results.collect()  # one row; a limit would end the Python worker, and the next epoch would start a new one
+    return found[0] if found else None
 
 
 def train_averaged(model, df: DataFrame, features, epochs=30, rate=1e-3, batch=256, seed=42, key="flow_id",
