@@ -16,11 +16,11 @@ SCORE_SCHEMA = T.StructType([
 
 def score_stream(spark: SparkSession, folder: str, pattern: str = "flow_scores*.parquet",
                  max_files_per_trigger: int = None) -> DataFrame:
-    """Score messages arriving as Parquet files in ``folder`` (files matching ``pattern``)."""
-    r = spark.readStream.schema(SCORE_SCHEMA).option("pathGlobFilter", pattern)
+    """Score messages arriving in ``folder`` as Parquet files, or folders of them, whose names match ``pattern``."""
+    r = spark.readStream.schema(SCORE_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder).withColumn("scored_at", F.col("scored_at").cast("timestamp"))
+    return r.parquet(f"{folder.rstrip('/')}/{pattern}").withColumn("scored_at", F.col("scored_at").cast("timestamp"))
 
 
 def committed_batches(spark: SparkSession, root: str):
