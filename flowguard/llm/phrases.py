@@ -20,7 +20,7 @@ from flowguard.session import ship_package
 #: Characters that end a piece of text, and those that separate words within it.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Bytes of text that are hashed at a time, and rows of counts that a task gathers before it sends them.
-CHUNK, GATHERED = 1 << 20, 1 << 21
+CHUNK, GATHERED = 1 << 20, 1 << 20
 #: Bits of the table that tells which shorter phrases are frequent. Its size is fixed (16 MB): with very
 #: many frequent phrases it lets more rare ones through, which costs rows, not results.
 FILTER_BITS, FILTER_PARTS = 1 << 27, 1 << 10
@@ -160,13 +160,18 @@ def filter_of(prints: DataFrame) -> np.ndarray:
 
 def _merged(found: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """One row for each fingerprint and proof, with the sum of copies and one pointer."""
-    rows = {k: np.concatenate([x[k] for x in found]) for k in found[0]}
-    if not len(rows["print"]):
-        return rows
-    order = np.argsort(rows["print"])
-    prints, proofs = rows["print"][order], rows["proof"][order]
+
+    def column(name):  # one at a time, since together they take most of a task's memory
+        return np.concatenate([x[name] for x in found])
+
+    prints = column("print")
+    if not len(prints):
+        return found[0]
+    order = np.argsort(prints)
+    prints, proofs = prints[order], column("proof")[order]
     new = np.concatenate([[0], np.flatnonzero((prints[1:] != prints[:-1]) | (proofs[1:] != proofs[:-1])) + 1])
-    return {k: v[order[new]] for k, v in rows.items()} | {"copies": np.add.reduceat(rows["copies"][order], new)}
+    del prints, proofs
+    return {k: np.add.reduceat(column(k)[order], new) if k == "copies" else column(k)[order[new]] for k in found[0]}
 
 
 def count_grams(texts: DataFrame, size: int, frequent: np.ndarray | None, bits: int = 64, merge: bool = True) -> DataFrame:
