@@ -89,3 +89,12 @@ def test_rows_of_one_label_or_none(spark):
     spec = [BoostSpec(("a",), trees=2, depth=2)]
     assert fit_boosted(rows.where("y = 1"), "y", spec)[0].scores(np.zeros((1, 1)))[0] > 0.9
     assert fit_boosted(rows.where("y is null"), "y", spec)[0].scores(np.zeros((1, 1)))[0] == 0.5
+
+
+def test_only_cells_with_rows_leave_a_task():
+    bins = np.array([[0, 1, 1], [5, 5, 9]], np.uint8)
+    sums = boosting.node_sums(bins, np.array([0, 0, 2]), np.ones(3), np.ones(3), 3)
+    cells, values = boosting.filled_cells(sums)
+    again = np.zeros((3, sums[0].size))
+    again[:, cells] = values
+    assert len(cells) == 5 and np.array_equal(again.reshape(sums.shape), sums)
