@@ -116,6 +116,12 @@ def test_windows_by_host(spark):
     assert [float(v) for v in sorted(out, key=lambda r: r["flow_id"])[0]["window"]] == [float(i) for i in range(10)]
 
 
+def test_windows_of_a_feature_array_equal_those_of_columns(spark):
+    flows = spark.range(30).selectExpr("id % 2 AS host", "id AS flow_id", "0 AS label", "float(id) AS x", "array(float(id)) AS f")
+    by_column, by_array = (sliding_windows(flows, f, ["host"], ["flow_id"], "flow_id", "label", w=3, block=4).collect() for f in (["x"], "f"))
+    assert sorted(by_array) == sorted(by_column) and len(by_array) == 26
+
+
 def test_adwin_steps():
     s = AdwinStream()
     hits = [i for i, x in enumerate([0.0] * 1000 + [1.0] * 1000) if s.feed(x)]
