@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from flowguard.models import boosting
+from flowguard.models import boosting, treeshap
 from flowguard.models.boosting import BoostedModel, BoostSpec, fit_boosted
 from flowguard.models.scoring import score_column
 from flowguard.models.treeshap import ensemble_of
@@ -84,6 +84,15 @@ def test_saved_model_scores_alike_and_explains_its_margin(spark, tmp_path):
     assert np.allclose(margins, model.margins(x.T)) and np.allclose(ensemble_of(again).base_value + shares.sum(axis=1), margins)
 
 
+def test_attributions_cost_patterns_and_not_rows(spark, monkeypatch):
+    x, _, rows = made_up_rows(spark)
+    ensemble, widths, shares = ensemble_of(fit_boosted(rows, "y", SPECS[:1])[0]), [], treeshap._path_shares
+    monkeypatch.setattr(treeshap, "_path_shares", lambda zs, patterns: widths.append(patterns.shape[-1]) or shares(zs, patterns))
+    together = ensemble.explain(x)[0]
+    assert max(widths) <= 2**3
+    assert np.array_equal(together, np.concatenate([ensemble.explain(row[None])[0] for row in x]))
+
+
 def test_rows_of_one_label_or_none(spark):
     _, _, rows = made_up_rows(spark)
     spec = [BoostSpec(("a",), trees=2, depth=2)]
