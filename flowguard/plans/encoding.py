@@ -72,8 +72,17 @@ def _numeric(df, exclude):
     return [c for c, t in df.dtypes if t in ("bigint", "int", "double") and c not in exclude]
 
 
+def _with_gaps(df: DataFrame, columns) -> list:
+    """Those of the numeric ``columns`` that miss a value (null or NaN) in some row."""
+    gaps = {c: F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in columns}
+    found = df.agg(*[F.max(gap).alias(c) for c, gap in gaps.items()]).first() if gaps else {}
+    return [c for c in columns if found[c]]
+
+
 def _medians(df: DataFrame, columns) -> dict:
     """Exact median of each column that has a value."""
+    if not columns:
+        return {}
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
                                          for c in columns])).alias("x")).select("x.c", "x.v")
     return {r["c"]: r["m"] for r in exact_quantiles(long, "v", [0.5], ["c"], name="m").collect() if r["m"] is not None}
@@ -112,7 +121,7 @@ def prepare_unsw(spark: SparkSession, data_dir: str, max_null_pct=50.0) -> DataF
     sparse = [c for c, k in nulls.items() if n and 100.0 * k / n > max_null_pct and c not in protected]
     df = flows.drop(*sparse, *IDENTIFIER_COLUMNS["unsw"], "Label")
     num = _numeric(df, ["flow_id", "row_id", "binary_label", "source_part"])
-    df = df.fillna(_medians(df.where(F.col("split") == "T0"), num))
+    df = df.fillna(_medians(df.where(F.col("split") == "T0"), _with_gaps(df, num)))
     text = [c for c, t in df.dtypes if t == "string" and c not in ("attack_cat", "split")]
     split = df.fillna({c: "unknown" for c in text})
     t0 = split.where(F.col("split") == "T0")
@@ -136,7 +145,7 @@ def prepare_iot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = filter_iot_profile(clean_unsw(load_table(spark, data_dir, "unsw_records")))
     df = flows.drop(*IDENTIFIER_COLUMNS["unsw"], "Label")
     num = _numeric(df, ["flow_id", "row_id", "binary_label", "source_part"])
-    df = df.fillna(_medians(df, num))
+    df = df.fillna(_medians(df, _with_gaps(df, num)))
     text = [c for c, t in df.dtypes if t == "string" and c != "attack_cat"]
     df = df.fillna({c: "unknown" for c in text})
     tr, _ = _encode_scale(df, [], text, num)

@@ -12,6 +12,7 @@ from flowguard.models import trees
 from flowguard.models.iforest import fit_isolation_forest
 from flowguard.models.nets import row_noise
 from flowguard.plans import harmonize, incidents, ingest, live, unify
+from flowguard.plans.encoding import _medians, _with_gaps
 from flowguard.schema import HARMONIZED_FEATURES
 from flowguard.sources.raw import LAYOUTS
 from flowguard.sources.tables import load_table
@@ -120,3 +121,10 @@ def test_live_detection_equals_scoring_at_once(spark, tiny_dir):
     found = sorted(map(tuple, detect.read_scores(spark, root).collect()))
     assert found == sorted(map(tuple, expected.collect())) and len(found) == harmonized.count()
     assert sorted(map(tuple, detect.read_scores(spark, root, "alerts").collect())) == [r for r in found if r[2]]
+
+
+def test_medians_are_counted_only_where_values_are_missing(spark):
+    rows = spark.createDataFrame([(1, 1.0, 5, None), (2, float("nan"), 6, None), (3, 4.0, 7, 2)], "a long, b double, c long, d long")
+    assert _with_gaps(rows, ["a", "b", "c", "d"]) == ["b", "d"]
+    assert _with_gaps(rows.limit(0), ["a"]) == [] and _with_gaps(rows, []) == []
+    assert rows.fillna(_medians(rows, [])).count() == 3
