@@ -38,3 +38,11 @@ def test_many_parts_are_averaged_in_steps(spark):
     start = Perceptron(names)
     assert all(np.isfinite(p).all() for p in model.params)
     assert 0 < np.abs(model.params[0] - start.params[0]).max() < 0.0011   # each part takes one step of 0.001 at most
+
+
+def test_rows_are_packed_once_for_all_passes(spark, monkeypatch):
+    names, _, df = _noisy(spark)
+    columns, original = [], type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda self, *a, **k: columns.append(len(self.columns)) or original(self, *a, **k))
+    train_averaged(Perceptron(names), df, names, epochs=3, label="label")
+    assert columns == [1, 1, 1]
