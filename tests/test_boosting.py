@@ -107,3 +107,17 @@ def test_only_cells_with_rows_leave_a_task():
     again = np.zeros((3, sums[0].size))
     again[:, cells] = values
     assert len(cells) == 5 and np.array_equal(again.reshape(sums.shape), sums)
+
+
+def test_indicators_are_counted_together(monkeypatch):
+    random = np.random.default_rng(3)
+    bins = np.concatenate([random.integers(0, 2, (12, 900)), random.integers(0, 64, (3, 900))]).astype(np.uint8)
+    node, g, h = random.integers(-1, 3, 900), random.integers(-(2**20), 2**20, 900).astype(float), random.integers(0, 2**18, 900).astype(float)
+    assert [len(x.features) for x in boosting.join_features(bins, 4096)] == [12, 2, 1]
+    plain = np.zeros((3, 3, 15, 64))
+    for f, values in enumerate(bins):
+        for k, weights in enumerate((g / boosting.UNIT, h / boosting.UNIT, np.ones(900))):
+            np.add.at(plain[k, :, f], (node[node >= 0], values[node >= 0]), weights[node >= 0])
+    for rows_of_large_nodes in (1, 10_000):
+        monkeypatch.setattr(boosting, "ROWS_OF_LARGE_NODES", rows_of_large_nodes)
+        assert np.array_equal(boosting.node_sums(bins, node, g, h, 3), plain)
